@@ -1,0 +1,19 @@
+"""Size checks that guard every broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Above this many rows a side is joined by shuffle instead of broadcast.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only when the side is proven small; else leave it to a shuffle."""
+    return F.broadcast(df) if fits(df, max_rows) else df
