@@ -25,7 +25,9 @@ def _questions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _lexical(spark: SparkSession, sf_dir: str) -> LexicalIndex:
-    return LexicalIndex.build(_points(spark, sf_dir).select("point_id", "text"))
+    """Build the BM25 index of the stored chunks and store it, so searches read tables."""
+    built = LexicalIndex.build(_points(spark, sf_dir).select("point_id", "text"))
+    return built.write(fresh_dir(spark, "lexical"))
 
 
 def split_ticket_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,20 +53,17 @@ def tokenize_chunk_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bm25_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """(term, point, tf, dl) postings of the stored chunks, written as a table."""
-    index = _lexical(spark, sf_dir).write(fresh_dir(spark, "lexical"))
-    return index.postings.select("term", "point_id", "tf", "dl")
+    return _lexical(spark, sf_dir).postings.select("term", "point_id", "tf", "dl")
 
 
 def bm25_term_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Document frequency, raw IDF and floored IDF of every term."""
-    index = _lexical(spark, sf_dir).write(fresh_dir(spark, "lexical"))
-    return index.terms
+    return _lexical(spark, sf_dir).terms
 
 
 def bm25_corpus_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one row of corpus statistics BM25 needs, stored next to the postings."""
-    index = _lexical(spark, sf_dir).write(fresh_dir(spark, "lexical"))
-    return index.corpus
+    return _lexical(spark, sf_dir).corpus
 
 
 def bm25_chunk_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,8 +78,9 @@ def bm25_top_k_chunks(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFram
 
 def lexical_search_questions(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Lexical top k per question, with the chunk text."""
-    hits = _lexical(spark, sf_dir).top_k(_questions(spark, sf_dir), k)
-    return fusion.attach_payload(hits, _points(spark, sf_dir), ["text"]).select(
+    questions = _questions(spark, sf_dir)
+    hits = _lexical(spark, sf_dir).top_k(questions, k)
+    return fusion.attach_payload(hits, _points(spark, sf_dir), ["text"], fusion.hits_bound(questions, k)).select(
         "query_id", "rank", "point_id", "score", "text")
 
 
@@ -97,9 +97,9 @@ def cosine_top_k_chunks(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFr
 
 def vector_search_questions(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """Vector top k per question, with each chunk's ticket and text."""
-    points = _points(spark, sf_dir)
-    hits = vectors.cosine_top_k(_questions(spark, sf_dir), points, k)
-    return fusion.attach_payload(hits, points, ["tweet_id", "chunk_no", "text"]).select(
+    points, questions = _points(spark, sf_dir), _questions(spark, sf_dir)
+    hits = vectors.cosine_top_k(questions, points, k)
+    return fusion.attach_payload(hits, points, ["tweet_id", "chunk_no", "text"], fusion.hits_bound(questions, k)).select(
         "query_id", "rank", "point_id", "score", "tweet_id", "chunk_no", "text")
 
 
