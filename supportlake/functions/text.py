@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 # str.isspace() accepts; Java's \s misses several of them.
 WS = r"[\p{IsWhite_Space}\x{1c}-\x{1f}]"
 
+# The same 29 characters as a literal string: U+0009..U+000D, U+001C..U+0020,
+# U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WS_CHARS = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+
 # A sentence ends at a run of white space that follows one of these marks.
 SENTENCE_BREAK = r"(?<=[.!?])" + WS + "+"
 
@@ -68,5 +76,11 @@ def lower_full(text: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """Lower-cased white-space tokens; punctuation stays attached."""
-    return F.filter(F.split(lower_full(text), WS + "+"), lambda t: t != "")
+    """Lower-cased white-space tokens; punctuation stays attached.
+
+    Every white-space character is first mapped to a plain space with
+    ``translate`` (a character table, much cheaper than a regex), so the
+    split is on one literal character.
+    """
+    spaced = F.translate(lower_full(text), WS_CHARS, " " * len(WS_CHARS))
+    return F.filter(F.split(spaced, " "), lambda t: t != "")

@@ -101,16 +101,20 @@ def check_messages(messages: DataFrame) -> DataFrame:
         )
     errors = F.array_compact(F.array(*checks))
     out = typed.withColumn("errors", errors)
-    return out.select(
-        *messages.columns,
+    verdict = F.struct(
+        *[F.col(c) for c in messages.columns],
         (F.size("errors") == 0).alias("valid"),
         F.get(F.col("errors"), 0).alias("reason"),
-        "errors",
+        F.col("errors"),
         *[
             F.when(F.size("errors") == 0, M.field_value(v, name, json_type)).alias(name)
             for name, json_type in M.TICKET_JSON_TYPES
         ],
     )
+    # A one-row generator is a barrier for predicate push-down: a later filter
+    # on `valid` is applied to these rows instead of being rewritten into the
+    # scan with the JSON parse copied into it once per field.
+    return out.select(F.inline(F.array(verdict)))
 
 
 def enforce_contract(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlake.functions.text import tokens
-from supportlake.operators.sizing import BROADCAST_ROW_LIMIT, fits
+from supportlake.operators.sizing import BROADCAST_ROW_LIMIT, fits, spread
 
 K1 = 1.5
 B = 0.75
@@ -22,14 +22,14 @@ EPSILON = 0.25
 
 def tokenize(df: DataFrame, key: str = "point_id", text: str = "text") -> DataFrame:
     """One row per token: key, position from 0, token."""
-    return df.select(key, F.posexplode(tokens(F.col(text))).alias("position", "token")).select(
+    return spread(df).select(key, F.posexplode(tokens(F.col(text))).alias("position", "token")).select(
         key, F.col("position").cast("int"), "token"
     )
 
 
 def postings(docs: DataFrame, key: str = "point_id", text: str = "text") -> DataFrame:
     """(term, doc, tf, dl) for every distinct term of every document."""
-    toks = docs.select(key, tokens(F.col(text)).alias("_t")).select(
+    toks = spread(docs).select(key, tokens(F.col(text)).alias("_t")).select(
         key, F.size("_t").alias("dl"), F.explode("_t").alias("term")
     )
     return toks.groupBy("term", key).agg(
@@ -86,16 +86,47 @@ class LexicalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, key: str = "point_id", text: str = "text") -> "LexicalIndex":
+        """An index over ``docs``, computed lazily (see ``build_to`` to store it)."""
         posts = postings(docs, key, text)
-        n = docs.count()
-        terms = term_stats(posts, n, key)
+        terms = term_stats(posts, docs.count(), key)
         corpus = corpus_stats(docs, terms, text)
         return cls(posts, terms, corpus, docs.select(key), key)
 
+    @classmethod
+    def build_to(cls, docs: DataFrame, path: str, key: str = "point_id", text: str = "text") -> "LexicalIndex":
+        """Build and store the index, tokenising the corpus once.
+
+        The postings are written first (clustered by term, so a term's
+        postings sit in few files and row groups); term and corpus statistics
+        are then aggregated from the stored postings, not from the text.
+        """
+        spark = docs.sparkSession
+        built = postings(docs, key, text).persist()
+        # range over (term, doc): a very common term still spreads over many files
+        built.repartitionByRange("term", key).sortWithinPartitions("term", key) \
+            .write.mode("overwrite").parquet(f"{path}/postings")
+        built.unpersist()
+        posts = spark.read.parquet(f"{path}/postings")
+        ids = docs.select(key)
+        ids.write.mode("overwrite").parquet(f"{path}/ids")
+        documents = spark.read.parquet(f"{path}/ids").count()
+        term_stats(posts, documents, key).write.mode("overwrite").parquet(f"{path}/terms")
+        terms = spark.read.parquet(f"{path}/terms")
+        per_doc = posts.agg(F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("total_tokens"))
+        vocab = terms.agg(F.count(F.lit(1)).alias("terms"), F.avg("raw_idf").alias("mean_raw_idf"))
+        per_doc.join(vocab, how="left").select(
+            F.lit(documents).cast("long").alias("documents"),
+            "total_tokens",
+            (F.col("total_tokens") / F.lit(documents)).alias("avgdl"),
+            F.coalesce(F.col("terms"), F.lit(0)).cast("long").alias("terms"),
+            "mean_raw_idf",
+        ).coalesce(1).write.mode("overwrite").parquet(f"{path}/corpus")
+        return cls.load(spark, path, key)
+
     def write(self, path: str) -> "LexicalIndex":
         """Store the four tables; postings are clustered by term for pruning."""
         spark = self.postings.sparkSession
-        self.postings.repartitionByRange("term").sortWithinPartitions("term", self.key) \
+        self.postings.repartitionByRange("term", self.key).sortWithinPartitions("term", self.key) \
             .write.mode("overwrite").parquet(f"{path}/postings")
         self.terms.write.mode("overwrite").parquet(f"{path}/terms")
         self.corpus.write.mode("overwrite").parquet(f"{path}/corpus")

@@ -22,8 +22,12 @@ _PART_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 def number_rows(df: DataFrame, order_cols: list, id_col: str, start: int = 0) -> DataFrame:
     """Add ``id_col`` numbering the rows start, start+1, ... in ``order_cols`` order."""
     checkpoint_root(df.sparkSession)
-    mono = df.orderBy(*order_cols).withColumn("_mono", F.monotonically_increasing_id())
+    # the range partitioner samples its input before sorting it; cache the
+    # input so both passes read it once
+    cached = df.persist()
+    mono = cached.orderBy(*order_cols).withColumn("_mono", F.monotonically_increasing_id())
     mono = mono.checkpoint(eager=True)
+    cached.unpersist()
     part = F.shiftright("_mono", _PART_BITS)
     sizes = mono.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # one row per partition: a bounded table, safe to order in one task and broadcast

@@ -17,3 +17,14 @@ def fits(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the side is proven small; else leave it to a shuffle."""
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a narrow input at least the session's default parallelism.
+
+    A large table already arrives in many partitions and is returned as is;
+    only an input with fewer partitions than cores (one small file, one row
+    group) is redistributed, so CPU-heavy text work uses every core.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -26,8 +26,7 @@ def _questions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _lexical(spark: SparkSession, sf_dir: str) -> LexicalIndex:
     """Build the BM25 index of the stored chunks and store it, so searches read tables."""
-    built = LexicalIndex.build(_points(spark, sf_dir).select("point_id", "text"))
-    return built.write(fresh_dir(spark, "lexical"))
+    return LexicalIndex.build_to(_points(spark, sf_dir).select("point_id", "text"), fresh_dir(spark, "lexical"))
 
 
 def split_ticket_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
