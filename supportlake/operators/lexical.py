@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlake.functions.text import tokens
-from supportlake.operators.sizing import BROADCAST_ROW_LIMIT, fits, spread
+from supportlake.operators.sizing import BROADCAST_ROW_LIMIT, fits
 
 K1 = 1.5
 B = 0.75
@@ -22,14 +22,14 @@ EPSILON = 0.25
 
 def tokenize(df: DataFrame, key: str = "point_id", text: str = "text") -> DataFrame:
     """One row per token: key, position from 0, token."""
-    return spread(df).select(key, F.posexplode(tokens(F.col(text))).alias("position", "token")).select(
+    return df.select(key, F.posexplode(tokens(F.col(text))).alias("position", "token")).select(
         key, F.col("position").cast("int"), "token"
     )
 
 
 def postings(docs: DataFrame, key: str = "point_id", text: str = "text") -> DataFrame:
     """(term, doc, tf, dl) for every distinct term of every document."""
-    toks = spread(docs).select(key, tokens(F.col(text)).alias("_t")).select(
+    toks = docs.select(key, tokens(F.col(text)).alias("_t")).select(
         key, F.size("_t").alias("dl"), F.explode("_t").alias("term")
     )
     return toks.groupBy("term", key).agg(
@@ -101,11 +101,11 @@ class LexicalIndex:
         are then aggregated from the stored postings, not from the text.
         """
         spark = docs.sparkSession
-        built = postings(docs, key, text).persist()
-        # range over (term, doc): a very common term still spreads over many files
-        built.repartitionByRange("term", key).sortWithinPartitions("term", key) \
+        # the (term, doc) aggregation already hash-partitions on both columns, so
+        # a very common term is spread over many files; sorting inside each
+        # file keeps a term's postings in few row groups for min/max pruning
+        postings(docs, key, text).sortWithinPartitions("term", key) \
             .write.mode("overwrite").parquet(f"{path}/postings")
-        built.unpersist()
         posts = spark.read.parquet(f"{path}/postings")
         ids = docs.select(key)
         ids.write.mode("overwrite").parquet(f"{path}/ids")
@@ -124,9 +124,9 @@ class LexicalIndex:
         return cls.load(spark, path, key)
 
     def write(self, path: str) -> "LexicalIndex":
-        """Store the four tables; postings are clustered by term for pruning."""
+        """Store the four tables; postings are sorted by term inside each file."""
         spark = self.postings.sparkSession
-        self.postings.repartitionByRange("term", self.key).sortWithinPartitions("term", self.key) \
+        self.postings.sortWithinPartitions("term", self.key) \
             .write.mode("overwrite").parquet(f"{path}/postings")
         self.terms.write.mode("overwrite").parquet(f"{path}/terms")
         self.corpus.write.mode("overwrite").parquet(f"{path}/corpus")
@@ -143,8 +143,8 @@ class LexicalIndex:
             key,
         )
 
-    def scores(self, questions: DataFrame, qkey: str = "query_id", text: str = "query") -> DataFrame:
-        """BM25 of every (question, document) pair sharing at least one token."""
+    def contributions(self, questions: DataFrame, qkey: str = "query_id", text: str = "query") -> DataFrame:
+        """One BM25 term contribution per (question, document, shared term)."""
         qt = (
             questions.select(qkey, F.explode(tokens(F.col(text))).alias("term"))
             .groupBy(qkey, "term")
@@ -154,13 +154,15 @@ class LexicalIndex:
         side = F.broadcast if small else (lambda d: d)
         # the vocabulary and the postings are scanned, never shuffled, when the
         # question terms are small; the joined terms are no larger than qt
-        qterms = self.terms.select("term", "idf").join(side(qt), "term")
-        qterms = side(qterms)
+        qterms = side(self.terms.select("term", "idf").join(side(qt), "term"))
         hits = self.postings.join(qterms, "term").join(F.broadcast(self.corpus.select("avgdl")), how="left")
         tf = F.col("tf").cast("double")
         norm = tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
-        contrib = F.col("qtf") * F.col("idf") * tf * (K1 + 1) / norm
-        return hits.groupBy(qkey, self.key).agg(F.sum(contrib).alias("score"))
+        return hits.select(qkey, self.key, (F.col("qtf") * F.col("idf") * tf * (K1 + 1) / norm).alias("score"))
+
+    def scores(self, questions: DataFrame, qkey: str = "query_id", text: str = "query") -> DataFrame:
+        """BM25 of every (question, document) pair sharing at least one token."""
+        return self.contributions(questions, qkey, text).groupBy(qkey, self.key).agg(F.sum("score").alias("score"))
 
     def top_k(self, questions: DataFrame, k: int = 10, qkey: str = "query_id", text: str = "query") -> DataFrame:
         """The k best documents per question over the whole corpus.
@@ -171,16 +173,20 @@ class LexicalIndex:
         negative score (possible only when the mean raw IDF is negative). Any
         other zero-score document has k better-ranked ones ahead of it, so
         the result equals a full sort of the corpus without materialising it.
+        With no negative IDF the padding joins the term contributions before
+        their one aggregation, so the scores are shuffled once.
         """
         key = self.key
-        scored = self.scores(questions, qkey, text)
         q = questions.select(qkey)
         mean_raw = self.corpus.select("mean_raw_idf").first()
-        if mean_raw is not None and mean_raw[0] is not None and mean_raw[0] < 0:
+        negative = mean_raw is not None and mean_raw[0] is not None and mean_raw[0] < 0
+        if negative:
+            scored = self.scores(questions, qkey, text)
             neg = scored.where(F.col("score") < 0).groupBy(qkey).agg(F.count(F.lit(1)).alias("_neg"))
             width = k + int(neg.agg(F.max("_neg")).first()[0] or 0)
             q = q.join(neg, qkey, "left").select(qkey, (F.lit(k) + F.coalesce("_neg", F.lit(0))).alias("_w"))
         else:
+            scored = self.contributions(questions, qkey, text)
             width = k
             q = q.select(qkey, F.lit(k).alias("_w"))
         # the `width` lowest ids: a bounded set, numbered in one small task
