@@ -73,7 +73,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """Add the contract verdict to every message.
+    """Add the contract outcome to every message.
 
     Adds ``valid``, ``reason`` (the first failing rule, null when valid),
     ``errors`` (every failing rule) and the four decoded ticket fields.
@@ -101,7 +101,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         )
     errors = F.array_compact(F.array(*checks))
     out = typed.withColumn("errors", errors)
-    verdict = F.struct(
+    outcome = F.struct(
         *[F.col(c) for c in messages.columns],
         (F.size("errors") == 0).alias("valid"),
         F.get(F.col("errors"), 0).alias("reason"),
@@ -114,7 +114,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     # A one-row generator is a barrier for predicate push-down: a later filter
     # on `valid` is applied to these rows instead of being rewritten into the
     # scan with the JSON parse copied into it once per field.
-    return out.select(F.inline(F.array(verdict)))
+    return out.select(F.inline(F.array(outcome)))
 
 
 def enforce_contract(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:

@@ -24,7 +24,7 @@ def reindex_changed(silver: DataFrame, points: DataFrame, encoder=None, dim: int
         F.transform(F.array_sort(F.collect_list(F.struct("chunk_no", "text"))), lambda s: s["text"]).alias("_new"))
     stored_list = points.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("chunk_no", "text"))), lambda s: s["text"]).alias("_old"))
-    verdict = (
+    status = (
         current.select("tweet_id")
         .join(fresh_list, "tweet_id", "left")
         .join(stored_list, "tweet_id", "left")
@@ -35,7 +35,7 @@ def reindex_changed(silver: DataFrame, points: DataFrame, encoder=None, dim: int
              ).alias("changed"),
         )
     )
-    changed = verdict.where("changed").select("tweet_id")
+    changed = status.where("changed").select("tweet_id")
     kept = points.join(changed, "tweet_id", "left_anti").select(
         "tweet_id", "chunk_no", "text", "point_id", F.lit("kept").alias("status"))
     added = fresh.join(changed, "tweet_id", "left_semi").select(
