@@ -19,6 +19,16 @@ K1 = 1.5
 B = 0.75
 EPSILON = 0.25
 
+# Stored postings are partitioned by a hash bucket of the term: one bucket per
+# this many documents, at most MAX_TERM_BUCKETS.
+DOCS_PER_TERM_BUCKET = 50_000
+MAX_TERM_BUCKETS = 1024
+
+
+def term_bucket(term, buckets: int):
+    """The storage bucket of a term; questions compute it the same way."""
+    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
+
 
 def tokenize(df: DataFrame, key: str = "point_id", text: str = "text") -> DataFrame:
     """One row per token: key, position from 0, token."""
@@ -101,20 +111,24 @@ class LexicalIndex:
         are then aggregated from the stored postings, not from the text.
         """
         spark = docs.sparkSession
-        # the (term, doc) aggregation already hash-partitions on both columns, so
-        # a very common term is spread over many files; sorting inside each
-        # file keeps a term's postings in few row groups for min/max pruning
-        postings(docs, key, text).sortWithinPartitions("term", key) \
-            .write.mode("overwrite").parquet(f"{path}/postings")
-        posts = spark.read.parquet(f"{path}/postings")
         ids = docs.select(key)
         ids.write.mode("overwrite").parquet(f"{path}/ids")
         documents = spark.read.parquet(f"{path}/ids").count()
+        buckets = max(1, min(MAX_TERM_BUCKETS, documents // DOCS_PER_TERM_BUCKET))
+        # Folders by term bucket let a search read only the buckets of its
+        # question terms (dynamic partition pruning). The (term, doc)
+        # aggregation hash-partitions on both columns, so a very common term is
+        # still spread over many files; sorting keeps a term in few row groups.
+        postings(docs, key, text).withColumn("bucket", term_bucket(F.col("term"), buckets)) \
+            .sortWithinPartitions("bucket", "term", key) \
+            .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/postings")
+        posts = spark.read.parquet(f"{path}/postings")
         term_stats(posts, documents, key).write.mode("overwrite").parquet(f"{path}/terms")
         terms = spark.read.parquet(f"{path}/terms")
         per_doc = posts.agg(F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("total_tokens"))
         vocab = terms.agg(F.count(F.lit(1)).alias("terms"), F.avg("raw_idf").alias("mean_raw_idf"))
         per_doc.join(vocab, how="left").select(
+            F.lit(buckets).alias("term_buckets"),
             F.lit(documents).cast("long").alias("documents"),
             "total_tokens",
             (F.col("total_tokens") / F.lit(documents)).alias("avgdl"),
@@ -155,7 +169,18 @@ class LexicalIndex:
         # the vocabulary and the postings are scanned, never shuffled, when the
         # question terms are small; the joined terms are no larger than qt
         qterms = side(self.terms.select("term", "idf").join(side(qt), "term"))
-        hits = self.postings.join(qterms, "term").join(F.broadcast(self.corpus.select("avgdl")), how="left")
+        posts = self.postings
+        if "bucket" in posts.columns and "term_buckets" in self.corpus.columns:
+            buckets = self.corpus.select("term_buckets").first()[0]
+            qterms = qterms.withColumn("bucket", term_bucket(F.col("term"), buckets))
+            if small and buckets > 1:
+                # at most one bucket per question term: read only those folders
+                wanted = [r[0] for r in qt.select(term_bucket(F.col("term"), buckets)).distinct().collect()]
+                posts = posts.where(F.col("bucket").isin(wanted))
+            hits = posts.join(qterms, ["bucket", "term"])
+        else:
+            hits = posts.join(qterms, "term")
+        hits = hits.join(F.broadcast(self.corpus.select("avgdl")), how="left")
         tf = F.col("tf").cast("double")
         norm = tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
         return hits.select(qkey, self.key, (F.col("qtf") * F.col("idf") * tf * (K1 + 1) / norm).alias("score"))

@@ -62,7 +62,7 @@ def bm25_term_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bm25_corpus_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one row of corpus statistics BM25 needs, stored next to the postings."""
-    return _lexical(spark, sf_dir).corpus
+    return _lexical(spark, sf_dir).corpus.select("documents", "total_tokens", "avgdl", "terms", "mean_raw_idf")
 
 
 def bm25_chunk_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -158,3 +158,17 @@ def test_approximate_search_recall(spark):
         hits.setdefault(r.query_id, []).append(ok)
     recall = sum(sum(v) / len(v) for v in hits.values()) / len(hits)
     assert recall >= 0.9 and set(hits) == set(truth)
+
+
+def test_bucketed_postings_give_the_same_scores(spark, scratch, monkeypatch):
+    import supportlake.operators.lexical as lexical_module
+
+    monkeypatch.setattr(lexical_module, "DOCS_PER_TERM_BUCKET", 1)
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/chunk_points.parquet").select("point_id", "text")
+    questions = spark.read.parquet(f"{data_dir('sf0.01')}/support_questions.parquet")
+    stored = LexicalIndex.build_to(docs, f"{scratch}/lexical")
+    assert stored.corpus.first().term_buckets > 1
+    plain = LexicalIndex.build(docs)
+    got = sorted((r.query_id, r.rank, r.point_id, round(r.score, 9)) for r in stored.top_k(questions).collect())
+    expected = sorted((r.query_id, r.rank, r.point_id, round(r.score, 9)) for r in plain.top_k(questions).collect())
+    assert got == expected
