@@ -2,13 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlake.operators.chunking import chunk_tickets
 from supportlake.operators.models import embed
 
 
+def _positions(points: DataFrame) -> DataFrame:
+    """Stored chunks with their 0-based position in chunk_no order, per ticket.
+
+    When a ticket's chunk numbers are exactly 0..n-1 the position is the
+    chunk number, found with aggregates only. Tickets numbered otherwise
+    (gaps or repeats) are ranked by a window over just those tickets.
+    """
+    old = points.where(F.col("tweet_id").isNotNull()).select("tweet_id", "chunk_no", "text")
+    stats = old.groupBy("tweet_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_distinct("chunk_no").alias("_d"),
+        F.min("chunk_no").alias("_lo"),
+        F.max("chunk_no").alias("_hi"),
+    )
+    regular = (F.col("_n") == F.col("_d")) & (F.col("_lo") == 0) & (F.col("_hi") == F.col("_n") - 1)
+    tagged = old.join(stats.select("tweet_id", regular.alias("_regular")), "tweet_id")
+    plain = tagged.where("_regular").select("tweet_id", F.col("chunk_no").alias("_pos"), "text")
+    w = Window.partitionBy("tweet_id").orderBy(F.col("chunk_no").asc_nulls_first(), F.col("text"))
+    ranked = tagged.where(~F.col("_regular")).select(
+        "tweet_id", (F.row_number().over(w) - 1).cast("int").alias("_pos"), "text")
+    return plain.unionByName(ranked), stats
+
+
 def reindex_changed(silver: DataFrame, points: DataFrame, encoder=None, dim: int | None = None):
     """Rows of the collection after a refresh, and the new points to embed.
 
@@ -16,26 +39,26 @@ def reindex_changed(silver: DataFrame, points: DataFrame, encoder=None, dim: int
     its chunk list differs from its stored chunk texts in chunk_no order, or
     when it has no stored points. Its old points are removed and its new
     chunks added (point_id null, status 'new'); every other point is kept.
-    Only the new chunks are embedded.
+    Only the new chunks are embedded. Lists are compared position by position
+    with a join and aggregates, never gathered into one row.
     """
     current = silver.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(F.min("text").alias("text"))
     fresh = chunk_tickets(current)
-    fresh_list = fresh.groupBy("tweet_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("chunk_no", "text"))), lambda s: s["text"]).alias("_new"))
-    stored_list = points.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("chunk_no", "text"))), lambda s: s["text"]).alias("_old"))
-    status = (
+    old_pos, stats = _positions(points)
+    new_pos = fresh.select("tweet_id", F.col("chunk_no").alias("_pos"), F.col("text").alias("_new"))
+    mismatched = (
+        new_pos.join(old_pos.withColumnRenamed("text", "_old"), ["tweet_id", "_pos"], "full_outer")
+        .where(~F.col("_new").eqNullSafe(F.col("_old")))
+        .select("tweet_id")
+        .distinct()
+    )
+    changed = (
         current.select("tweet_id")
-        .join(fresh_list, "tweet_id", "left")
-        .join(stored_list, "tweet_id", "left")
-        .select(
-            "tweet_id",
-            (F.col("_old").isNull()
-             | ~F.coalesce(F.col("_new") == F.col("_old"), F.lit(False))
-             ).alias("changed"),
-        )
+        .join(stats.select("tweet_id", "_n"), "tweet_id", "left")
+        .join(mismatched.withColumn("_diff", F.lit(True)), "tweet_id", "left")
+        .where(F.col("_n").isNull() | F.col("_diff").isNotNull())
+        .select("tweet_id")
     )
-    changed = status.where("changed").select("tweet_id")
     kept = points.join(changed, "tweet_id", "left_anti").select(
         "tweet_id", "chunk_no", "text", "point_id", F.lit("kept").alias("status"))
     added = fresh.join(changed, "tweet_id", "left_semi").select(
