@@ -47,40 +47,46 @@ def postings(docs: DataFrame, key: str = "point_id", text: str = "text") -> Data
     )
 
 
-def _doc_stats(docs: DataFrame, text: str = "text") -> DataFrame:
-    return docs.agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.coalesce(F.sum(F.size(tokens(F.col(text))) * F.col(text).isNotNull().cast("int")), F.lit(0))
-        .cast("long").alias("total_tokens"),
-    )
+def _raw_idf(posts: DataFrame, documents: int) -> DataFrame:
+    n = F.lit(float(documents))
+    df_ = posts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return df_.withColumn("raw_idf", F.ln(n - F.col("df") + 0.5) - F.ln(F.col("df") + 0.5))
 
 
 def term_stats(posts: DataFrame, documents: int, key: str = "point_id") -> DataFrame:
-    """df, raw IDF and the floored IDF of every term."""
-    n = F.lit(float(documents))
-    df_ = posts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    raw = F.ln(n - F.col("df") + 0.5) - F.ln(F.col("df") + 0.5)
-    with_raw = df_.withColumn("raw_idf", raw)
-    mean_raw = with_raw.agg(F.avg("raw_idf").alias("_mean"))
-    return with_raw.join(F.broadcast(mean_raw), how="left").select(
+    """df, raw IDF and the floored IDF of every term.
+
+    The vocabulary-wide mean raw IDF is one number: it is computed first and
+    enters the plan as a literal, not as a joined one-row table.
+    """
+    with_raw = _raw_idf(posts, documents)
+    mean = with_raw.agg(F.avg("raw_idf")).first()[0]
+    floor = F.lit(EPSILON * mean if mean is not None else 0.0)
+    return with_raw.select(
         "term",
         F.col("df").cast("long"),
         "raw_idf",
-        F.when(F.col("raw_idf") >= 0, F.col("raw_idf")).otherwise(F.lit(EPSILON) * F.col("_mean")).alias("idf"),
+        F.when(F.col("raw_idf") >= 0, F.col("raw_idf")).otherwise(floor).alias("idf"),
     )
 
 
+def corpus_row(spark, documents: int, total_tokens: int, terms: int, mean_raw_idf, buckets: int | None = None) -> DataFrame:
+    """The one-row corpus statistics table."""
+    row = [(documents, total_tokens, total_tokens / documents if documents else None, terms, mean_raw_idf)]
+    out = spark.createDataFrame(
+        row, "documents bigint, total_tokens bigint, avgdl double, terms bigint, mean_raw_idf double")
+    return out if buckets is None else out.select(F.lit(buckets).alias("term_buckets"), "*")
+
+
 def corpus_stats(docs: DataFrame, stats: DataFrame, text: str = "text") -> DataFrame:
     """documents, total_tokens, avgdl, terms and mean raw IDF: exactly one row."""
-    d = _doc_stats(docs, text)
-    t = stats.agg(F.count(F.lit(1)).alias("terms"), F.avg("raw_idf").alias("mean_raw_idf"))
-    return d.join(t, how="left").select(
-        F.col("documents").cast("long"),
-        F.col("total_tokens").cast("long"),
-        (F.col("total_tokens") / F.col("documents")).alias("avgdl"),
-        F.coalesce(F.col("terms"), F.lit(0)).cast("long").alias("terms"),
-        "mean_raw_idf",
-    )
+    d = docs.agg(
+        F.count(F.lit(1)),
+        # size(null) is -1 when ANSI mode is off: count only present texts
+        F.coalesce(F.sum(F.when(F.col(text).isNotNull(), F.size(tokens(F.col(text))))), F.lit(0)),
+    ).first()
+    t = stats.agg(F.count(F.lit(1)), F.avg("raw_idf")).first()
+    return corpus_row(docs.sparkSession, int(d[0]), int(d[1]), int(t[0]), t[1])
 
 
 class LexicalIndex:
@@ -125,16 +131,10 @@ class LexicalIndex:
         posts = spark.read.parquet(f"{path}/postings")
         term_stats(posts, documents, key).write.mode("overwrite").parquet(f"{path}/terms")
         terms = spark.read.parquet(f"{path}/terms")
-        per_doc = posts.agg(F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("total_tokens"))
-        vocab = terms.agg(F.count(F.lit(1)).alias("terms"), F.avg("raw_idf").alias("mean_raw_idf"))
-        per_doc.join(vocab, how="left").select(
-            F.lit(buckets).alias("term_buckets"),
-            F.lit(documents).cast("long").alias("documents"),
-            "total_tokens",
-            (F.col("total_tokens") / F.lit(documents)).alias("avgdl"),
-            F.coalesce(F.col("terms"), F.lit(0)).cast("long").alias("terms"),
-            "mean_raw_idf",
-        ).coalesce(1).write.mode("overwrite").parquet(f"{path}/corpus")
+        total_tokens = posts.agg(F.coalesce(F.sum("tf"), F.lit(0))).first()[0]
+        vocab = terms.agg(F.count(F.lit(1)), F.avg("raw_idf")).first()
+        corpus_row(spark, documents, int(total_tokens), int(vocab[0]), vocab[1], buckets) \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/corpus")
         return cls.load(spark, path, key)
 
     def write(self, path: str) -> "LexicalIndex":
@@ -170,8 +170,9 @@ class LexicalIndex:
         # question terms are small; the joined terms are no larger than qt
         qterms = side(self.terms.select("term", "idf").join(side(qt), "term"))
         posts = self.postings
+        stats = self.corpus.first()
         if "bucket" in posts.columns and "term_buckets" in self.corpus.columns:
-            buckets = self.corpus.select("term_buckets").first()[0]
+            buckets = stats["term_buckets"]
             qterms = qterms.withColumn("bucket", term_bucket(F.col("term"), buckets))
             if small and buckets > 1:
                 # at most one bucket per question term: read only those folders
@@ -180,9 +181,10 @@ class LexicalIndex:
             hits = posts.join(qterms, ["bucket", "term"])
         else:
             hits = posts.join(qterms, "term")
-        hits = hits.join(F.broadcast(self.corpus.select("avgdl")), how="left")
+        # corpus statistics are one row: the average length enters as a literal
+        avgdl = F.lit(stats["avgdl"] if stats["avgdl"] is not None else 1.0)
         tf = F.col("tf").cast("double")
-        norm = tf + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
+        norm = tf + K1 * (1 - B + B * F.col("dl") / avgdl)
         return hits.select(qkey, self.key, (F.col("qtf") * F.col("idf") * tf * (K1 + 1) / norm).alias("score"))
 
     def scores(self, questions: DataFrame, qkey: str = "query_id", text: str = "query") -> DataFrame:
