@@ -172,3 +172,26 @@ def test_bucketed_postings_give_the_same_scores(spark, scratch, monkeypatch):
     got = sorted((r.query_id, r.rank, r.point_id, round(r.score, 9)) for r in stored.top_k(questions).collect())
     expected = sorted((r.query_id, r.rank, r.point_id, round(r.score, 9)) for r in plain.top_k(questions).collect())
     assert got == expected
+
+
+def test_injected_encoder_runs_through_the_udf_path(spark):
+    from supportlake.operators.models import embed
+
+    class LengthEncoder:
+        """A made-up encoder: (length, 1) per text."""
+
+        def encode(self, texts):
+            return [[float(len(t)), 1.0] for t in texts]
+
+    df = spark.createDataFrame([(0, "abc"), (1, None), (2, "")], "id long, text string")
+    out = {r.id: r.vector for r in embed(df, loader=LengthEncoder, dim=2).collect()}
+    assert out[0] == [3.0, 1.0] and out[1] is None and out[2] == [0.0, 1.0]
+
+
+def test_default_embedding_is_unit_length_and_fixed_size(spark):
+    from supportlake.operators.models import embed
+
+    df = spark.createDataFrame([(0, "Reset my password"), (1, None), (2, "   ")], "id long, text string")
+    out = {r.id: r.vector for r in embed(df, dim=16).collect()}
+    assert len(out[0]) == 16 and sum(x * x for x in out[0]) == pytest.approx(1.0, abs=1e-5)
+    assert out[1] is None and len(out[2]) == 16 and not any(out[2])
