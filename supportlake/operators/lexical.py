@@ -25,6 +25,10 @@ DOCS_PER_TERM_BUCKET = 50_000
 MAX_TERM_BUCKETS = 1024
 
 
+# Part of every stored index's fingerprint: bump it when the stored layout changes.
+INDEX_LAYOUT = "postings-by-term-bucket/1"
+
+
 def term_bucket(term, buckets: int):
     """The storage bucket of a term; questions compute it the same way."""
     return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
@@ -147,6 +151,33 @@ class LexicalIndex:
         self.ids.write.mode("overwrite").parquet(f"{path}/ids")
         return LexicalIndex.load(spark, path, self.key)
 
+    @classmethod
+    def for_table(cls, spark, table_path: str, root: str, key: str = "point_id",
+                  text: str = "text") -> "LexicalIndex":
+        """The stored index of a document table, built once per version of its files.
+
+        The index folder is named by a fingerprint of the table's files (path,
+        size, modification time), so searches over an unchanged table reuse
+        it and a changed table gets a new index.
+        """
+        import hashlib
+
+        docs = spark.read.parquet(table_path)
+        fs_jvm = spark.sparkContext._jvm.org.apache.hadoop.fs
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        parts = []
+        for f in sorted(docs.inputFiles()):
+            path = fs_jvm.Path(f)
+            status = path.getFileSystem(conf).getFileStatus(path)
+            parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
+        head = f"{INDEX_LAYOUT}|{key}|{text}|".encode()
+        digest = hashlib.sha256(head + "\n".join(parts).encode()).hexdigest()[:32]
+        path = f"{root}/{digest}"
+        corpus = fs_jvm.Path(f"{path}/corpus/_SUCCESS")
+        if corpus.getFileSystem(conf).exists(corpus):
+            return cls.load(spark, path, key)
+        return cls.build_to(docs.select(key, text), path, key, text)
+
     @classmethod
     def load(cls, spark, path: str, key: str = "point_id") -> "LexicalIndex":
         return cls(

@@ -13,7 +13,7 @@ from supportlake.operators import chunking, fusion, lexical, models, vectors
 from supportlake.operators.lexical import LexicalIndex
 from supportlake.operators.reindex import reindex_changed
 from supportlake.plans.jobs import build_index, hybrid_search
-from supportlake.workspace import fresh_dir, read_table
+from supportlake.workspace import checkpoint_root, fresh_dir, read_table, table_path
 
 
 def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,8 +25,8 @@ def _questions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _lexical(spark: SparkSession, sf_dir: str) -> LexicalIndex:
-    """Build the BM25 index of the stored chunks and store it, so searches read tables."""
-    return LexicalIndex.build_to(_points(spark, sf_dir).select("point_id", "text"), fresh_dir(spark, "lexical"))
+    """The stored BM25 index of the chunk table, built once per version of its files."""
+    return LexicalIndex.for_table(spark, table_path(sf_dir, "chunk_points"), f"{checkpoint_root(spark)}/supportlake/lexical")
 
 
 def split_ticket_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
