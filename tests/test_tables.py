@@ -96,3 +96,14 @@ def test_change_summary_laws_on_tables(spark):
         merged = query("merge_latest_into_silver")(spark, sf).count()
         assert got["kept"] + got["replaced"] == target
         assert got["kept"] + got["updated"] + got["inserted"] == merged
+
+
+def test_change_summary_paths_agree(spark, monkeypatch):
+    import supportlake.operators.tables as tables_module
+
+    target = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (5, "d")], KV)
+    source = spark.createDataFrame([(1,), (3,), (None,), (5,)], "tweet_id long")
+    broadcast_path = dict(tables.merge_change_summary(target, source).collect())
+    monkeypatch.setattr(tables_module, "BROADCAST_ROW_LIMIT", 0)
+    shuffle_path = dict(tables_module.merge_change_summary(target, source).collect())
+    assert broadcast_path == shuffle_path == {"inserted": 1, "updated": 2, "replaced": 3, "kept": 2}
