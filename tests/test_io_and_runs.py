@@ -13,6 +13,7 @@ from supportlake.sources import csv_files, zones
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch):
+    # made-up export rows with awkward quoting, white space and nulls
     rows = [
         ("007", "NA", True, "", 'say "hi",\n  "bye"  ', None),
         ("N/A", None, None, None, "tab\there\r\nnext é😀", 5),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from supportlake.operators import tables
 from supportlake.operators.numbering import number_rows
 
-KV = "tweet_id long, author_id string"
+KV = "tweet_id long, author_id string"  # made-up (ticket, author) rows throughout
 
 
 def _rows(df):
