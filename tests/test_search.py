@@ -65,8 +65,9 @@ def test_negative_scores_rank_below_unmatched(spark):
     assert top[0].score == 0.0 and top[1].score < 0 and top[1].score == top[2].score
 
 
-def test_bm25_top_k_matches_brute_force(spark):
-    sf = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bm25_top_k_matches_brute_force(spark, scale):
+    sf = data_dir(scale)
     pts = duckdb.sql(f"select point_id, text from '{sf}/chunk_points.parquet'").fetchall()
     qs = duckdb.sql(f"select query_id, query from '{sf}/support_questions.parquet'").fetchall()
     toks = {p: (t.lower().split() if t else []) for p, t in pts}
