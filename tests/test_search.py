@@ -196,3 +196,18 @@ def test_default_embedding_is_unit_length_and_fixed_size(spark):
     out = {r.id: r.vector for r in embed(df, dim=16).collect()}
     assert len(out[0]) == 16 and sum(x * x for x in out[0]) == pytest.approx(1.0, abs=1e-5)
     assert out[1] is None and len(out[2]) == 16 and not any(out[2])
+
+
+def test_question_and_point_dimensions_must_agree(spark):
+    pts = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "point_id long, vector array<float>")
+    qs = spark.createDataFrame([(9, [1.0, 0.0, 0.0])], "query_id long, vector array<float>")
+    with pytest.raises(Exception):
+        vectors.cosine_top_k(qs, pts).collect()
+
+
+def test_approximate_search_on_a_small_collection_returns_everything(spark):
+    pts = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 0.0])], "point_id long, vector array<float>")
+    qs = spark.createDataFrame([(9, [1.0, 1.0]), (8, None)], "query_id long, vector array<float>")
+    out = vectors.approx_top_k(qs, pts, k=10).orderBy("rank").collect()
+    assert [(r.query_id, r.point_id) for r in out] == [(9, 0), (9, 1), (9, 2)]
+    assert [r.score for r in out] == pytest.approx([0.707107, 0.707107, 0.0], abs=1e-6)
