@@ -22,10 +22,8 @@ def test_no_python_in_native_operators(spark, name):
 
 
 def test_scan_prunes_columns(spark):
-    df = query("author_ticket_counts")
     plan = _plan(query("top_authors")(spark, data_dir("sf0.01")))
-    assert "ReadSchema: struct<author_id:string>" in plan or "struct<author_id:string>" in plan
-    assert df is not None
+    assert "struct<author_id:string>" in plan
 
 
 def test_lexical_scores_broadcast_question_terms(spark):
