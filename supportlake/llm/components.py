@@ -9,7 +9,7 @@ from supportlake.llm.common import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node that each linked node reaches, as ``fingerprint`` and ``group``; ``links`` has ``a`` and ``b``.
+    """The smallest node that each linked node reaches, as ``node`` and ``group``; ``links`` has ``a`` and ``b``.
 
     In each round a node takes the smallest label among its neighbours and then that label's own label, so labels
     travel twice as far as in the round before. Each round is written to the shared folder.
@@ -32,4 +32,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         labels = jumped.select("node", "label")
         if jumped.where("moved").isEmpty():
-            return labels.select(F.col("node").alias("fingerprint"), F.col("label").alias("group"))
+            return labels.withColumnRenamed("label", "group")

@@ -3,7 +3,7 @@
 A text's 64-bit fingerprint holds, bit by bit, the majority of the hashes of its word shingles. Two fingerprints that
 differ in at most ``MOST_BITS`` bits differ in at most one bit of some segment when they are cut into few enough
 segments. So each segment is indexed once for every one of its bits, with that bit taken out, and two fingerprints
-meet in an equality join on such a variant. Each pair is verified once, at the first variant that it shares.
+meet in an equality join on such a variant, where their distance is verified.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supportlake.llm.components import connected_components
 from supportlake.llm.common import saved
+from supportlake.llm.components import connected_components
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -59,37 +59,15 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
     return F.pandas_udf(fingerprints, "long")(text)
 
 
-def link(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """Pairs ``a`` < ``b`` of the distinct values in ``fingerprint`` that differ in at most ``most_bits`` bits."""
-    segments = _segments(most_bits)
+def _index(rows: DataFrame, most_bits: int) -> DataFrame:
+    """The rows once for each deletion variant of their ``fingerprint``, dealt out by variant."""
     variants = [
         F.struct(F.lit(low * 64 + bit).alias("variant"), F.expr(_without(low, width, bit)).alias("rest"))
-        for low, width in segments
+        for low, width in _segments(most_bits)
         for bit in range(width)
     ]
-    indexed = distinct.select("fingerprint", F.explode(F.array(*variants)).alias("v")).select(
-        "fingerprint", "v.variant", "v.rest"
-    )
-    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    first_shared = F.lit(False)
-    earlier_differ = F.lit(True)
-    for low, width in segments:
-        within = F.bit_count(F.shiftrightunsigned(differing, low).bitwiseAND(F.lit((1 << width) - 1)))
-        here = F.col("a.variant").between(low * 64, low * 64 + width - 1)
-        first_shared |= earlier_differ & here & ((within == 1) | (F.col("a.variant") == low * 64))
-        earlier_differ &= within > 1
-    return (
-        indexed.alias("a")
-        .join(
-            indexed.alias("b"),
-            (F.col("a.variant") == F.col("b.variant"))
-            & (F.col("a.rest") == F.col("b.rest"))
-            & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-            & (F.bit_count(differing) <= most_bits)
-            & first_shared,
-        )
-        .select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
-    )
+    indexed = rows.select("*", F.explode(F.array(*variants)).alias("_v")).select(*rows.columns, "_v.variant", "_v.rest")
+    return indexed.repartition("variant", "rest")
 
 
 def _without(low: int, width: int, bit: int) -> str:
@@ -97,10 +75,60 @@ def _without(low: int, width: int, bit: int) -> str:
     return f"shiftrightunsigned(fingerprint, {low}) & {((1 << width) - 1) & ~(1 << bit)}L"
 
 
+def _differing(a: str, b: str) -> Column:
+    return F.col(a).bitwiseXOR(F.col(b))
+
+
+def _neighbour_links(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """Links between fingerprints that follow each other within a variant: few, yet they join most of a dense group."""
+    order = Window.partitionBy("variant", "rest").orderBy("fingerprint")
+    following = _index(distinct, most_bits).select(F.col("fingerprint").alias("a"), F.lead("fingerprint").over(order).alias("b"))
+    return following.where(F.bit_count(_differing("a", "b")) <= most_bits).distinct()
+
+
+def _links_between_groups(grouped: DataFrame, most_bits: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that hold linked fingerprints.
+
+    Where fingerprints of several groups share a variant, those outside its largest group are compared with all. A
+    dense group is never compared with itself, so it costs no more than its size. Each pair of fingerprints counts at
+    the first variant that it shares.
+    """
+    indexed = _index(grouped, most_bits)
+    mixed = (
+        indexed.groupBy("variant", "rest", "group").count()
+        .groupBy("variant", "rest")
+        .agg(F.max(F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+        .where("groups > 1")
+        .select("variant", "rest", F.col("largest.group").alias("largest"))
+    )
+    outside = indexed.join(mixed, ["variant", "rest"]).where("group <> largest").select(
+        "variant", "rest", "largest", F.col("fingerprint").alias("a"), F.col("group").alias("group_a")
+    )
+    others = indexed.select("variant", "rest", F.col("fingerprint").alias("b"), F.col("group").alias("group_b"))
+    first_shared, earlier_differ = F.lit(False), F.lit(True)
+    for low, width in _segments(most_bits):
+        within = F.bit_count(F.shiftrightunsigned(_differing("a", "b"), low).bitwiseAND(F.lit((1 << width) - 1)))
+        here = F.col("variant").between(low * 64, low * 64 + width - 1)
+        first_shared |= earlier_differ & here & ((within == 1) | (F.col("variant") == low * 64))
+        earlier_differ &= within > 1
+    linked = (F.col("group_a") != F.col("group_b")) & (F.bit_count(_differing("a", "b")) <= most_bits) & first_shared
+    once_each = (F.col("group_b") == F.col("largest")) | (F.col("a") < F.col("b"))
+    return (
+        outside.join(others, ["variant", "rest"]).where(linked & once_each)
+        .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+        .distinct()
+    )
+
+
 def group_fingerprints(rows: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
-    """``fingerprint`` and its ``group``, for each distinct fingerprint that has a link to another one."""
+    """Each distinct ``fingerprint`` with its ``group``: the same for all that links of ``most_bits`` bits connect."""
     distinct = saved(rows.select("fingerprint").distinct(), "fingerprints")
-    return connected_components(saved(link(distinct, most_bits), "fingerprint-links"))
+    near = connected_components(saved(_neighbour_links(distinct, most_bits), "fingerprint-links"))
+    grouped = distinct.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = saved(grouped.select("fingerprint", F.coalesce("group", "fingerprint").alias("group")), "fingerprint-groups")
+    merged = connected_components(saved(_links_between_groups(grouped, most_bits), "group-links"))
+    merged = merged.select(F.col("node").alias("group"), F.col("group").alias("merged"))
+    return grouped.join(merged, "group", "left").select("fingerprint", F.coalesce("merged", "group").alias("group"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
@@ -112,9 +140,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
     marked = saved(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
     groups = saved(group_fingerprints(marked, most_bits), "fingerprint-groups")
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    named = firsts.join(groups, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("group", "fingerprint").alias("group")
-    )
+    named = firsts.join(groups, "fingerprint")
     components = named.groupBy("group").agg(F.min("first").alias("component_id"))
     by_fingerprint = saved(named.join(components, "group").select("fingerprint", "component_id"), "fingerprint-components")
     return marked.join(by_fingerprint, "fingerprint").select(
@@ -135,8 +161,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, mo
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     firsts = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
     kept = (
-        firsts.join(groups, "fingerprint", "left")
-        .groupBy(F.coalesce("group", "fingerprint"))
+        firsts.join(groups, "fingerprint")
+        .groupBy("group")
         .agg(F.min("first").alias("first"))
         .select(F.col("first._row").alias("_row"))
     )
