@@ -25,26 +25,10 @@ WS_CHARS = "".join(
 # A sentence ends at a run of white space that follows one of these marks.
 SENTENCE_BREAK = r"(?<=[.!?])" + WS + "+"
 
-# Unicode "Cased" letters and "Case_Ignorable" characters, used by the
-# Final_Sigma rule of full lower-casing: a capital sigma becomes the final
-# form when a cased letter precedes it (case-ignorable characters may sit
-# between) and no cased letter follows it in the same way. The punctuation
-# listed is the Word_Break MidLetter, MidNumLet and Single_Quote set.
-CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-CASE_IGNORABLE = (
-    r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'.:\x{B7}\x{387}\x{55F}\x{5F4}\x{2018}"
-    r"\x{2019}\x{2024}\x{2027}\x{FE13}\x{FE52}\x{FE55}\x{FF07}\x{FF0E}\x{FF1A}]"
-)
-FINAL_SIGMA = (
-    "(?<=" + CASED + CASE_IGNORABLE + "{0,32})"
-    r"\x{3A3}"
-    "(?!" + CASE_IGNORABLE + "*" + CASED + ")"
-)
-
 
 def strip_ws(col: Column) -> Column:
     """Remove white space from both ends (Spark's trim only removes spaces)."""
-    return F.regexp_replace(col, "^" + WS + "+|" + WS + "+$", "")
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def sentences(text: Column) -> Column:
@@ -68,13 +52,6 @@ def sentence_windows(sents: Column, size: int = 3, overlap: int = 1) -> Column:
     )
 
 
-def lower_full(text: Column) -> Column:
-    """Lower-case with the full Unicode mapping, final sigma included."""
-    # the look-around is only paid for by texts that hold a capital sigma
-    fixed = F.when(text.contains("\u03a3"), F.regexp_replace(text, FINAL_SIGMA, "ς")).otherwise(text)
-    return F.lower(fixed)
-
-
 def tokens(text: Column) -> Column:
     """Lower-cased white-space tokens; punctuation stays attached.
 
@@ -82,5 +59,5 @@ def tokens(text: Column) -> Column:
     ``translate`` (a character table, much cheaper than a regex), so the
     split is on one literal character.
     """
-    spaced = F.translate(lower_full(text), WS_CHARS, " " * len(WS_CHARS))
+    spaced = F.translate(F.lower(text), WS_CHARS, " " * len(WS_CHARS))
     return F.filter(F.split(spaced, " "), lambda t: t != "")

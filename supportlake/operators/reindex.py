@@ -47,8 +47,12 @@ def reindex_changed(silver: DataFrame, points: DataFrame, encoder=None, dim: int
     old_pos, stats = _positions(points)
     new_pos = fresh.select("tweet_id", F.col("chunk_no").alias("_pos"), F.col("text").alias("_new"))
     mismatched = (
-        new_pos.join(old_pos.withColumnRenamed("text", "_old"), ["tweet_id", "_pos"], "full_outer")
-        .where(~F.col("_new").eqNullSafe(F.col("_old")))
+        new_pos.withColumn("_has_new", F.lit(True))
+        .join(
+            old_pos.withColumnRenamed("text", "_old").withColumn("_has_old", F.lit(True)),
+            ["tweet_id", "_pos"], "full_outer",
+        )
+        .where(F.col("_has_new").isNull() | F.col("_has_old").isNull() | ~F.col("_new").eqNullSafe(F.col("_old")))
         .select("tweet_id")
         .distinct()
     )

@@ -100,10 +100,15 @@ def audited_zone_refresh(spark: SparkSession, sf_dir: str, run_id: str | None =
                          input_dataset: tuple[str, str] = ("topic", "customer_tickets"),
                          output_dataset: tuple[str, str] = ("zones", "silver"),
                          producer: str = "supportlake", schema_url: str = "supportlake/run-event/1",
-                         clock=None) -> DataFrame:
-    """Run the zone refresh between START and COMPLETE (or FAIL) events; return them."""
-    # events are appended as new files of a run-log folder; existing files are never rewritten
-    log_dir = fresh_dir(spark, "run_log")
+                         clock=None, log_dir: str | None = None) -> DataFrame:
+    """Run the zone refresh between START and COMPLETE (or FAIL) events; return them.
+
+    Events are appended as new files of the run log in ``log_dir``; existing files are never rewritten. Without a
+    folder, the log starts as a copy of the table ``run_events``.
+    """
+    if log_dir is None:
+        log_dir = fresh_dir(spark, "run_log")
+        read_table(spark, sf_dir, "run_events").write.parquet(log_dir)
     kwargs = {"clock": clock} if clock else {}
     rec = RunRecorder(spark, log_dir, job_namespace, job_name, [input_dataset], [output_dataset],
                       producer, schema_url, run_id, **kwargs)

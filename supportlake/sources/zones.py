@@ -34,6 +34,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, root, _ = _fs(spark, path)
+    return fs.exists(root)
+
+
 def committed_versions(spark: SparkSession, zone: str) -> list[int]:
     """Versions of a zone whose write finished (they hold a _SUCCESS marker)."""
     fs, root, jvm = _fs(spark, zone)
