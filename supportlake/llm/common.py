@@ -12,7 +12,7 @@ from supportlake.workspace import fresh_dir
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the session's shared folder and read it back, so that later steps never recompute it."""
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -151,8 +151,15 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tu
     """Runs (length, first, last, sequence, each, place) that place ``lengths``, a number of pieces for each length.
 
     The pieces of one length are numbered from 0; number ``n`` in a run lies in sequence
-    ``sequence + (n - first) // each``.
+    ``sequence + (n - first) // each``. Rounding pays while short pieces can fill what it leaves; where too few are
+    left for that, best fit with the real lengths needs fewer sequences, and the shorter plan is taken.
     """
+    by_fit = _Plan(capacity)
+    _fit_best(by_fit, lengths)
+    return min(_plan_by_groups(lengths, capacity), by_fit, key=lambda plan: plan.sequences).runs
+
+
+def _plan_by_groups(lengths: dict[int, int], capacity: int) -> _Plan:
     plan = _Plan(capacity)
     large = sorted((n for n in lengths if n * LARGE > capacity), reverse=True)
     total = sum(lengths[n] for n in large)
@@ -203,12 +210,12 @@ def plan_sequences(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tu
             plan.room[capacity - place].append((plan.sequences, same))
             plan.sequences += same
             done += same
-    _fit_small(plan, {n: c for n, c in lengths.items() if n * LARGE <= capacity})
-    return plan.runs
+    _fit_best(plan, {n: c for n, c in lengths.items() if n * LARGE <= capacity})
+    return plan
 
 
-def _fit_small(plan: _Plan, lengths: dict[int, int]) -> None:
-    """Place short pieces, longest first, where the least room is left that holds them; then open sequences."""
+def _fit_best(plan: _Plan, lengths: dict[int, int]) -> None:
+    """Place pieces, longest first, where the least room is left that holds them; then open sequences."""
     sizes = np.zeros(plan.capacity + 1, bool)
     sizes[[free for free in plan.room if free]] = True
     for length in sorted(lengths, reverse=True):
