@@ -94,15 +94,12 @@ def _links_between_groups(grouped: DataFrame, most_bits: int) -> DataFrame:
     the first variant that it shares.
     """
     indexed = _index(grouped, most_bits)
-    mixed = (
-        indexed.groupBy("variant", "rest", "group").count()
-        .groupBy("variant", "rest")
-        .agg(F.max(F.struct("count", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-        .where("groups > 1")
-        .select("variant", "rest", F.col("largest.group").alias("largest"))
-    )
-    outside = indexed.join(mixed, ["variant", "rest"]).where("group <> largest").select(
-        "variant", "rest", "largest", F.col("fingerprint").alias("a"), F.col("group").alias("group_a")
+    shared = Window.partitionBy("variant", "rest")
+    sized = indexed.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("variant", "rest", "group")))
+    outside = (
+        sized.withColumn("largest", F.max(F.struct("size", "group")).over(shared)["group"])
+        .where("group <> largest")
+        .select("variant", "rest", "largest", F.col("fingerprint").alias("a"), F.col("group").alias("group_a"))
     )
     others = indexed.select("variant", "rest", F.col("fingerprint").alias("b"), F.col("group").alias("group_b"))
     first_shared, earlier_differ = F.lit(False), F.lit(True)
