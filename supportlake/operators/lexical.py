@@ -2,9 +2,10 @@
 
 The index is three tables: postings (term, doc, tf, dl), term statistics
 (term, df, raw_idf, idf) and one row of corpus statistics. Scoring joins the
-question terms to the postings on ``term``: the question side is small, so it
-is broadcast once its size is checked, and the postings are only scanned,
-never shuffled.
+question terms to the postings on ``term``. Questions of a checked size are
+broadcast. For the top k, only postings of question terms are dealt out by
+document, so scores are summed where they lie and just k rows per question and
+partition travel on.
 """
 
 from __future__ import annotations
@@ -13,25 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supportlake.functions.text import tokens
-from supportlake.operators.sizing import BROADCAST_ROW_LIMIT, fits
 
 K1 = 1.5
 B = 0.75
 EPSILON = 0.25
 
-# Stored postings are partitioned by a hash bucket of the term: one bucket per
-# this many documents, at most MAX_TERM_BUCKETS.
-DOCS_PER_TERM_BUCKET = 50_000
-MAX_TERM_BUCKETS = 1024
-
-
-# Part of every stored index's fingerprint: bump it when the stored layout changes.
-INDEX_LAYOUT = "postings-by-term-bucket/1"
-
-
-def term_bucket(term, buckets: int):
-    """The storage bucket of a term; questions compute it the same way."""
-    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
+# Question texts of up to this many bytes together are broadcast as terms.
+BROADCAST_BYTES = 8_000_000
 
 
 def tokenize(df: DataFrame, key: str = "point_id", text: str = "text") -> DataFrame:
@@ -74,12 +63,11 @@ def term_stats(posts: DataFrame, documents: int, key: str = "point_id") -> DataF
     )
 
 
-def corpus_row(spark, documents: int, total_tokens: int, terms: int, mean_raw_idf, buckets: int | None = None) -> DataFrame:
+def corpus_row(spark, documents: int, total_tokens: int, terms: int, mean_raw_idf) -> DataFrame:
     """The one-row corpus statistics table."""
     row = [(documents, total_tokens, total_tokens / documents if documents else None, terms, mean_raw_idf)]
-    out = spark.createDataFrame(
+    return spark.createDataFrame(
         row, "documents bigint, total_tokens bigint, avgdl double, terms bigint, mean_raw_idf double")
-    return out if buckets is None else out.select(F.lit(buckets).alias("term_buckets"), "*")
 
 
 def corpus_stats(docs: DataFrame, stats: DataFrame, text: str = "text") -> DataFrame:
@@ -124,60 +112,19 @@ class LexicalIndex:
         ids = docs.select(key)
         ids.write.mode("overwrite").parquet(f"{path}/ids")
         documents = spark.read.parquet(f"{path}/ids").count()
-        buckets = max(1, min(MAX_TERM_BUCKETS, documents // DOCS_PER_TERM_BUCKET))
-        # Folders by term bucket let a search read only the buckets of its
-        # question terms (dynamic partition pruning). The (term, doc)
-        # aggregation hash-partitions on both columns, so a very common term is
-        # still spread over many files; sorting keeps a term in few row groups.
-        postings(docs, key, text).withColumn("bucket", term_bucket(F.col("term"), buckets)) \
-            .sortWithinPartitions("bucket", "term", key) \
-            .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/postings")
+        # The aggregation deals out by term and document, so a very common term is spread over
+        # many files; sorting keeps it in few row groups of each.
+        postings(docs, key, text).sortWithinPartitions("term", key) \
+            .write.mode("overwrite").parquet(f"{path}/postings")
         posts = spark.read.parquet(f"{path}/postings")
         term_stats(posts, documents, key).write.mode("overwrite").parquet(f"{path}/terms")
         terms = spark.read.parquet(f"{path}/terms")
         total_tokens = posts.agg(F.coalesce(F.sum("tf"), F.lit(0))).first()[0]
         vocab = terms.agg(F.count(F.lit(1)), F.avg("raw_idf")).first()
-        corpus_row(spark, documents, int(total_tokens), int(vocab[0]), vocab[1], buckets) \
+        corpus_row(spark, documents, int(total_tokens), int(vocab[0]), vocab[1]) \
             .coalesce(1).write.mode("overwrite").parquet(f"{path}/corpus")
         return cls.load(spark, path, key)
 
-    def write(self, path: str) -> "LexicalIndex":
-        """Store the four tables; postings are sorted by term inside each file."""
-        spark = self.postings.sparkSession
-        self.postings.sortWithinPartitions("term", self.key) \
-            .write.mode("overwrite").parquet(f"{path}/postings")
-        self.terms.write.mode("overwrite").parquet(f"{path}/terms")
-        self.corpus.write.mode("overwrite").parquet(f"{path}/corpus")
-        self.ids.write.mode("overwrite").parquet(f"{path}/ids")
-        return LexicalIndex.load(spark, path, self.key)
-
-    @classmethod
-    def for_table(cls, spark, table_path: str, root: str, key: str = "point_id",
-                  text: str = "text") -> "LexicalIndex":
-        """The stored index of a document table, built once per version of its files.
-
-        The index folder is named by a fingerprint of the table's files (path,
-        size, modification time), so searches over an unchanged table reuse
-        it and a changed table gets a new index.
-        """
-        import hashlib
-
-        docs = spark.read.parquet(table_path)
-        fs_jvm = spark.sparkContext._jvm.org.apache.hadoop.fs
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        parts = []
-        for f in sorted(docs.inputFiles()):
-            path = fs_jvm.Path(f)
-            status = path.getFileSystem(conf).getFileStatus(path)
-            parts.append(f"{f}|{status.getLen()}|{status.getModificationTime()}")
-        head = f"{INDEX_LAYOUT}|{key}|{text}|".encode()
-        digest = hashlib.sha256(head + "\n".join(parts).encode()).hexdigest()[:32]
-        path = f"{root}/{digest}"
-        corpus = fs_jvm.Path(f"{path}/corpus/_SUCCESS")
-        if corpus.getFileSystem(conf).exists(corpus):
-            return cls.load(spark, path, key)
-        return cls.build_to(docs.select(key, text), path, key, text)
-
     @classmethod
     def load(cls, spark, path: str, key: str = "point_id") -> "LexicalIndex":
         return cls(
@@ -188,32 +135,26 @@ class LexicalIndex:
             key,
         )
 
-    def contributions(self, questions: DataFrame, qkey: str = "query_id", text: str = "query") -> DataFrame:
-        """One BM25 term contribution per (question, document, shared term)."""
+    def contributions(self, questions: DataFrame, qkey: str = "query_id", text: str = "query",
+                      by_document: bool = False) -> DataFrame:
+        """One BM25 term contribution per (question, document, shared term).
+
+        With ``by_document`` the contributions of a document lie in one partition.
+        """
         qt = (
             questions.select(qkey, F.explode(tokens(F.col(text))).alias("term"))
             .groupBy(qkey, "term")
             .agg(F.count(F.lit(1)).alias("qtf"))
         )
-        small = fits(qt, BROADCAST_ROW_LIMIT)
-        side = F.broadcast if small else (lambda d: d)
-        # the vocabulary and the postings are scanned, never shuffled, when the
-        # question terms are small; the joined terms are no larger than qt
+        size = questions.agg(F.sum(F.octet_length(text))).first()[0] or 0
+        side = F.broadcast if size <= BROADCAST_BYTES else (lambda d: d)
         qterms = side(self.terms.select("term", "idf").join(side(qt), "term"))
         posts = self.postings
-        stats = self.corpus.first()
-        if "bucket" in posts.columns and "term_buckets" in self.corpus.columns:
-            buckets = stats["term_buckets"]
-            qterms = qterms.withColumn("bucket", term_bucket(F.col("term"), buckets))
-            if small and buckets > 1:
-                # at most one bucket per question term: read only those folders
-                wanted = [r[0] for r in qt.select(term_bucket(F.col("term"), buckets)).distinct().collect()]
-                posts = posts.where(F.col("bucket").isin(wanted))
-            hits = posts.join(qterms, ["bucket", "term"])
-        else:
-            hits = posts.join(qterms, "term")
+        if by_document:
+            posts = posts.join(side(qt.select("term").distinct()), "term", "left_semi").repartition(self.key)
+        hits = posts.join(qterms, "term")
         # corpus statistics are one row: the average length enters as a literal
-        avgdl = F.lit(stats["avgdl"] if stats["avgdl"] is not None else 1.0)
+        avgdl = F.lit(self.corpus.first()["avgdl"] or 1.0)
         tf = F.col("tf").cast("double")
         norm = tf + K1 * (1 - B + B * F.col("dl") / avgdl)
         return hits.select(qkey, self.key, (F.col("qtf") * F.col("idf") * tf * (K1 + 1) / norm).alias("score"))
@@ -231,32 +172,31 @@ class LexicalIndex:
         negative score (possible only when the mean raw IDF is negative). Any
         other zero-score document has k better-ranked ones ahead of it, so
         the result equals a full sort of the corpus without materialising it.
-        With no negative IDF the padding joins the term contributions before
-        their one aggregation, so the scores are shuffled once.
         """
         key = self.key
         q = questions.select(qkey)
         mean_raw = self.corpus.select("mean_raw_idf").first()
         negative = mean_raw is not None and mean_raw[0] is not None and mean_raw[0] < 0
+        best = Window.partitionBy(qkey).orderBy(F.round("score", 9).desc(), F.col(key).asc())
+        scored = self.contributions(questions, qkey, text, by_document=True)
+        scored = scored.groupBy(qkey, key).agg(F.sum("score").alias("score"))
+        width = k
+        q = q.select(qkey, F.lit(k).alias("_w"))
         if negative:
-            scored = self.scores(questions, qkey, text)
             neg = scored.where(F.col("score") < 0).groupBy(qkey).agg(F.count(F.lit(1)).alias("_neg"))
-            width = k + int(neg.agg(F.max("_neg")).first()[0] or 0)
-            q = q.join(neg, qkey, "left").select(qkey, (F.lit(k) + F.coalesce("_neg", F.lit(0))).alias("_w"))
+            width += int(neg.agg(F.max("_neg")).first()[0] or 0)
+            q = q.join(neg, qkey, "left").select(qkey, (F.col("_w") + F.coalesce("_neg", F.lit(0))).alias("_w"))
         else:
-            scored = self.contributions(questions, qkey, text)
-            width = k
-            q = q.select(qkey, F.lit(k).alias("_w"))
+            scored = scored.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k).drop("_rank")
         # the `width` lowest ids: a bounded set, numbered in one small task
         low = self.ids.orderBy(key).limit(width)
         low = low.select(key, F.row_number().over(Window.orderBy(key)).alias("_pos"))
         pads = (
             q.select(qkey, F.explode(F.sequence(F.lit(1), F.col("_w"))).alias("_pos"))
-            .join(F.broadcast(low), "_pos")
+            .join(low, "_pos")
             .select(qkey, key, F.lit(0.0).alias("score"))
         )
         cand = scored.unionByName(pads).groupBy(qkey, key).agg(F.sum("score").alias("score"))
-        w = Window.partitionBy(qkey).orderBy(F.round("score", 9).desc(), F.col(key).asc())
-        return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        return cand.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
             qkey, F.col("rank").cast("int"), key, "score"
         )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from supportlake.workspace import checkpoint_root
 
+TOTALS_BLOCK = 10_000  # rows whose weights are summed in one window
 _PART_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -42,3 +43,25 @@ def number_rows(df: DataFrame, order_cols: list, id_col: str, start: int = 0) ->
         .withColumn(id_col, (F.col("_offset") + local + F.lit(start)).cast("long"))
         .drop("_part", "_offset", "_mono")
     )
+
+
+def totals_before(df: DataFrame, order_cols: list, weight: str, total_col: str) -> DataFrame:
+    """Add ``total_col``: the sum of ``weight`` over all rows that come before in ``order_cols`` order."""
+    placed = number_rows(df, order_cols, "_row")
+    block = F.floor(F.col("_row") / TOTALS_BLOCK)
+    sums = placed.groupBy(block.alias("_block")).agg(F.sum(weight).alias("_sum"))
+    # sums of sums: one row for each block, then for each block of blocks
+    outer = F.floor(F.col("_block") / TOTALS_BLOCK).alias("_outer")
+    tops = sums.groupBy(outer).agg(F.sum("_sum").alias("_top"))
+    tops = tops.select("_outer", (F.sum("_top").over(Window.orderBy("_outer")) - F.col("_top")).alias("_above"))
+    within = Window.partitionBy("_outer").orderBy("_block")
+    offsets = (
+        sums.select("*", outer).join(tops, "_outer")
+        .select("_block", (F.col("_above") + F.sum("_sum").over(within) - F.col("_sum")).alias("_offset"))
+    )
+    inside = Window.partitionBy("_block").orderBy("_row")
+    return (
+        placed.withColumn("_block", block).join(offsets, "_block")
+        .withColumn(total_col, F.col("_offset") + F.sum(weight).over(inside) - F.col(weight))
+        .drop("_row", "_block", "_offset")
+    )

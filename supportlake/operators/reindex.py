@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from supportlake.operators.chunking import chunk_tickets
 from supportlake.operators.models import embed
+from supportlake.operators.numbering import number_rows
 
 
 def _positions(points: DataFrame) -> DataFrame:
@@ -33,12 +34,13 @@ def _positions(points: DataFrame) -> DataFrame:
 
 
 def reindex_changed(silver: DataFrame, points: DataFrame, encoder=None, dim: int | None = None):
-    """Rows of the collection after a refresh, and the new points to embed.
+    """What a refresh does to the rows of the collection, and the refreshed collection.
 
     A ticket's current text is its smallest silver text. It is changed when
     its chunk list differs from its stored chunk texts in chunk_no order, or
     when it has no stored points. Its old points are removed and its new
     chunks added (point_id null, status 'new'); every other point is kept.
+    In the refreshed collection new points have ids above all old ones.
     Only the new chunks are embedded. Lists are compared position by position
     with a join and aggregates, never gathered into one row.
     """
@@ -63,12 +65,16 @@ def reindex_changed(silver: DataFrame, points: DataFrame, encoder=None, dim: int
         .where(F.col("_n").isNull() | F.col("_diff").isNotNull())
         .select("tweet_id")
     )
-    kept = points.join(changed, "tweet_id", "left_anti").select(
+    remaining = points.join(changed, "tweet_id", "left_anti")
+    kept = remaining.select(
         "tweet_id", "chunk_no", "text", "point_id", F.lit("kept").alias("status"))
     added = fresh.join(changed, "tweet_id", "left_semi").select(
         "tweet_id", "chunk_no", "text", F.lit(None).cast("long").alias("point_id"), F.lit("new").alias("status"))
     if dim is None:
         first = points.select(F.size("vector")).first()
         dim = first[0] if first else 64
-    new_points = embed(added.select("tweet_id", "chunk_no", "text"), "text", "vector", encoder, dim)
-    return kept.unionByName(added), new_points
+    highest = points.agg(F.max("point_id")).first()[0]
+    numbered = number_rows(added.select("tweet_id", "chunk_no", "text"), ["tweet_id", "chunk_no"], "point_id",
+                           start=0 if highest is None else highest + 1)
+    new_points = embed(numbered, "text", "vector", encoder, dim)
+    return kept.unionByName(added), remaining.unionByName(new_points, allowMissingColumns=True)

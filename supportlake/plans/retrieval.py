@@ -13,7 +13,7 @@ from supportlake.operators import chunking, fusion, lexical, models, vectors
 from supportlake.operators.lexical import LexicalIndex
 from supportlake.operators.reindex import reindex_changed
 from supportlake.plans.jobs import build_index, hybrid_search
-from supportlake.workspace import checkpoint_root, fresh_dir, read_table, table_path
+from supportlake.workspace import fresh_dir, read_table
 
 
 def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,9 +24,11 @@ def _questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "support_questions")
 
 
-def _lexical(spark: SparkSession, sf_dir: str) -> LexicalIndex:
-    """The stored BM25 index of the chunk table, built once per version of its files."""
-    return LexicalIndex.for_table(spark, table_path(sf_dir, "chunk_points"), f"{checkpoint_root(spark)}/supportlake/lexical")
+def _lexical(spark: SparkSession, sf_dir: str, index: str | None = None) -> LexicalIndex:
+    """The BM25 index stored at ``index``, or a new one over the stored chunks."""
+    if index:
+        return LexicalIndex.load(spark, index)
+    return LexicalIndex.build_to(_points(spark, sf_dir).select("point_id", "text"), fresh_dir(spark, "lexical"))
 
 
 def split_ticket_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,20 +67,20 @@ def bm25_corpus_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _lexical(spark, sf_dir).corpus.select("documents", "total_tokens", "avgdl", "terms", "mean_raw_idf")
 
 
-def bm25_chunk_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bm25_chunk_scores(spark: SparkSession, sf_dir: str, index: str | None = None) -> DataFrame:
     """BM25 of every chunk that shares a token with a question."""
-    return _lexical(spark, sf_dir).scores(_questions(spark, sf_dir))
+    return _lexical(spark, sf_dir, index).scores(_questions(spark, sf_dir))
 
 
-def bm25_top_k_chunks(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+def bm25_top_k_chunks(spark: SparkSession, sf_dir: str, k: int = 10, index: str | None = None) -> DataFrame:
     """The k best chunks per question over the whole corpus, zero scores included."""
-    return _lexical(spark, sf_dir).top_k(_questions(spark, sf_dir), k)
+    return _lexical(spark, sf_dir, index).top_k(_questions(spark, sf_dir), k)
 
 
-def lexical_search_questions(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+def lexical_search_questions(spark: SparkSession, sf_dir: str, k: int = 10, index: str | None = None) -> DataFrame:
     """Lexical top k per question, with the chunk text."""
     questions = _questions(spark, sf_dir)
-    hits = _lexical(spark, sf_dir).top_k(questions, k)
+    hits = _lexical(spark, sf_dir, index).top_k(questions, k)
     return fusion.attach_payload(hits, _points(spark, sf_dir), ["text"], fusion.hits_bound(questions, k)).select(
         "query_id", "rank", "point_id", "score", "text")
 
@@ -102,22 +104,32 @@ def vector_search_questions(spark: SparkSession, sf_dir: str, k: int = 10) -> Da
         "query_id", "rank", "point_id", "score", "tweet_id", "chunk_no", "text")
 
 
-def approx_nearest_chunks(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
-    """About the k nearest chunks per question vector, by an IVF index."""
-    return vectors.approx_top_k(_questions(spark, sf_dir), _points(spark, sf_dir), k)
+def build_vector_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The list that each stored point lies in, of a new index for approximate search."""
+    path = fresh_dir(spark, "vector-index")
+    vectors.build_vector_index(_points(spark, sf_dir), path)
+    return spark.read.parquet(f"{path}/points").select("point_id", "list_no")
 
 
-def rrf_fuse_rankings(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+def approx_nearest_chunks(spark: SparkSession, sf_dir: str, k: int = 10, index: str | None = None) -> DataFrame:
+    """About the k nearest chunks per question vector, from the vector index at ``index`` or a new one."""
+    if not index:
+        index = fresh_dir(spark, "vector-index")
+        vectors.build_vector_index(_points(spark, sf_dir), index)
+    return vectors.approx_top_k(_questions(spark, sf_dir), index, k)
+
+
+def rrf_fuse_rankings(spark: SparkSession, sf_dir: str, k: int = 10, index: str | None = None) -> DataFrame:
     """Each question's vector and lexical top k fused by reciprocal rank."""
     questions, points = _questions(spark, sf_dir), _points(spark, sf_dir)
     vec = vectors.cosine_top_k(questions, points, k)
-    lex = _lexical(spark, sf_dir).top_k(questions, k)
+    lex = _lexical(spark, sf_dir, index).top_k(questions, k)
     return fusion.rrf_fuse([vec, lex])
 
 
-def hybrid_search_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def hybrid_search_questions(spark: SparkSession, sf_dir: str, index: str | None = None) -> DataFrame:
     """The five best fused chunks per question, with text."""
-    return hybrid_search(_questions(spark, sf_dir), _points(spark, sf_dir), _lexical(spark, sf_dir))
+    return hybrid_search(_questions(spark, sf_dir), _points(spark, sf_dir), _lexical(spark, sf_dir, index))
 
 
 def search_result_snippets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,7 +164,6 @@ def embed_ticket_chunks(spark: SparkSession, sf_dir: str, encoder=None, dim: int
 
 def reindex_changed_tickets(spark: SparkSession, sf_dir: str, encoder=None) -> DataFrame:
     """The chunk collection after re-chunking tickets whose silver text changed."""
-    rows, new_points = reindex_changed(read_table(spark, sf_dir, "silver_tickets"), _points(spark, sf_dir), encoder)
-    out = fresh_dir(spark, "reindex")
-    new_points.write.mode("overwrite").parquet(f"{out}/new_points")
+    rows, collection = reindex_changed(read_table(spark, sf_dir, "silver_tickets"), _points(spark, sf_dir), encoder)
+    collection.write.parquet(f"{fresh_dir(spark, 'reindex')}/points")
     return rows

@@ -28,6 +28,7 @@ WRITE_OPTIONS = {
 
 READ_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",  # a header that differs from the schema is an error
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
@@ -46,7 +47,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **extra) -> DataFrame:
-    """Read a headed CSV folder (or file glob) with a declared schema."""
+    """Read a headed CSV folder (or file glob) with a declared schema, which its header must match."""
     return spark.read.schema(schema).options(**READ_OPTIONS).options(**extra).csv(path)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -38,6 +38,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/supportlake/{label}/{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to a new folder and read it back, so that later steps never recompute it."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
 

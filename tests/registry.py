@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from supportlake.plans import daily, ingest, quality_reports, retrieval, runs, streams, zone_queries
+from supportlake.plans import activity, daily, ingest, quality_reports, retrieval, runs, streams, zone_queries
 
-MODULES = (ingest, quality_reports, retrieval, runs, streams, zone_queries, daily)
+MODULES = (ingest, quality_reports, retrieval, runs, streams, zone_queries, daily, activity)
 
 
 def query(name: str):

@@ -31,15 +31,6 @@ def test_lexical_scores_broadcast_question_terms(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_lexical_search_reads_only_the_question_buckets(spark, scratch, monkeypatch):
-    import supportlake.operators.lexical as lexical_module
-
-    monkeypatch.setattr(lexical_module, "DOCS_PER_TERM_BUCKET", 1)
-    # made-up chunk texts and one question
-    docs = spark.createDataFrame([(i, f"word{i} common text{i % 7}") for i in range(40)], "point_id long, text string")
-    index = lexical_module.LexicalIndex.build_to(docs, f"{scratch}/lexical")
-    question = spark.createDataFrame([(1, "word3 text2")], "query_id long, query string")
-    plan = _plan(index.scores(question))
-    scan = [line for line in plan.split("\n") if "PartitionFilters" in line and "tf" in line]
-    assert scan and " IN (" in scan[0]
-    assert sorted(r.point_id for r in index.scores(question).collect()) == sorted({3} | {i for i in range(40) if i % 7 == 2})
+def test_lexical_top_k_shuffles_postings_and_best_rows_only(spark):
+    plan = _plan(query("bm25_top_k_chunks")(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in plan

@@ -24,7 +24,7 @@ def test_only_changed_tickets_are_replaced(spark):
         (50, 5, 0, "M.", [1.0, 1.0]),
         (90, 9, 0, "gone from silver", [1.0, 1.0]),
     ], POINTS)
-    rows, new_points = reindex_changed(silver, points)
+    rows, collection = reindex_changed(silver, points)
     got = sorted((r.tweet_id, r.chunk_no, r.text, r.point_id, r.status) for r in rows.collect())
     assert got == [
         (1, 0, "A. B. C.", 10, "kept"), (1, 1, "C.", 11, "kept"),
@@ -34,6 +34,7 @@ def test_only_changed_tickets_are_replaced(spark):
         (5, 0, "M.", 50, "kept"),
         (9, 0, "gone from silver", 90, "kept"),
     ]
-    embedded = new_points.collect()
-    assert sorted(r.text for r in embedded) == ["New.", "X. Y."]
-    assert all(len(r.vector) == 2 for r in embedded)
+    stored = {r.point_id: r for r in collection.collect()}
+    assert sorted(stored) == [10, 11, 40, 41, 50, 90, 91, 92]
+    assert [stored[i].text for i in (91, 92)] == ["X. Y.", "New."]
+    assert all(len(r.vector) == 2 for r in stored.values())

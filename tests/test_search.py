@@ -161,20 +161,6 @@ def test_approximate_search_recall(spark):
     assert recall >= 0.9 and set(hits) == set(truth)
 
 
-def test_bucketed_postings_give_the_same_scores(spark, scratch, monkeypatch):
-    import supportlake.operators.lexical as lexical_module
-
-    monkeypatch.setattr(lexical_module, "DOCS_PER_TERM_BUCKET", 1)
-    docs = spark.read.parquet(f"{data_dir('sf0.01')}/chunk_points.parquet").select("point_id", "text")
-    questions = spark.read.parquet(f"{data_dir('sf0.01')}/support_questions.parquet")
-    stored = LexicalIndex.build_to(docs, f"{scratch}/lexical")
-    assert stored.corpus.first().term_buckets > 1
-    plain = LexicalIndex.build(docs)
-    got = sorted((r.query_id, r.rank, r.point_id, round(r.score, 9)) for r in stored.top_k(questions).collect())
-    expected = sorted((r.query_id, r.rank, r.point_id, round(r.score, 9)) for r in plain.top_k(questions).collect())
-    assert got == expected
-
-
 def test_injected_encoder_runs_through_the_udf_path(spark):
     from supportlake.operators.models import embed
 
@@ -205,9 +191,10 @@ def test_question_and_point_dimensions_must_agree(spark):
         vectors.cosine_top_k(qs, pts).collect()
 
 
-def test_approximate_search_on_a_small_collection_returns_everything(spark):
+def test_approximate_search_on_a_small_collection_returns_everything(spark, scratch):
     pts = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 0.0])], "point_id long, vector array<float>")
     qs = spark.createDataFrame([(9, [1.0, 1.0]), (8, None)], "query_id long, vector array<float>")
-    out = vectors.approx_top_k(qs, pts, k=10).orderBy("rank").collect()
+    vectors.build_vector_index(pts, scratch)
+    out = vectors.approx_top_k(qs, scratch, k=10).orderBy("rank").collect()
     assert [(r.query_id, r.point_id) for r in out] == [(9, 0), (9, 1), (9, 2)]
     assert [r.score for r in out] == pytest.approx([0.707107, 0.707107, 0.0], abs=1e-6)

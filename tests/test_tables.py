@@ -32,7 +32,7 @@ def test_duplicate_matches_fail_or_take_latest(spark):
     target = spark.createDataFrame([(1, "a")], KV)
     source = spark.createDataFrame([(1, "b", 1), (1, "c", 2)], KV + ", seq int")
     try:
-        tables.assert_unique_matches(target, source)
+        tables.merge_upsert(target, source)
         raised = False
     except ValueError:
         raised = True
@@ -98,12 +98,7 @@ def test_change_summary_laws_on_tables(spark):
         assert got["kept"] + got["updated"] + got["inserted"] == merged
 
 
-def test_change_summary_paths_agree(spark, monkeypatch):
-    import supportlake.operators.tables as tables_module
-
+def test_change_summary(spark):
     target = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (5, "d")], KV)
     source = spark.createDataFrame([(1,), (3,), (None,), (5,)], "tweet_id long")
-    broadcast_path = dict(tables.merge_change_summary(target, source).collect())
-    monkeypatch.setattr(tables_module, "BROADCAST_ROW_LIMIT", 0)
-    shuffle_path = dict(tables_module.merge_change_summary(target, source).collect())
-    assert broadcast_path == shuffle_path == {"inserted": 1, "updated": 2, "replaced": 3, "kept": 2}
+    assert dict(tables.merge_change_summary(target, source).collect()) == {"inserted": 1, "updated": 2, "replaced": 3, "kept": 2}
