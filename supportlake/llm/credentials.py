@@ -3,7 +3,8 @@
 Assignments of passwords and tokens, access key ids and long hexadecimal strings are reported wherever they occur. A
 user name, a random-looking word or a service address is weak evidence alone. Weak parts are joined by interval with
 the parts around them, and one is reported when a complementary part lies within the same scope: a secret beside an
-identifier or an endpoint, an identifier or an endpoint beside a secret.
+identifier or an endpoint, an identifier or an endpoint beside a secret. A random-looking word inside a user name or an
+address is no evidence for parts of that kind, since any long address holds one.
 
 Everything runs as DataFrame expressions, joins and aggregations.
 """
@@ -78,21 +79,30 @@ def link_parts(scanned: DataFrame) -> DataFrame:
     Parts meet by text and by stretch of ``SCOPE`` code points, so a group holds no more parts than fit in a stretch.
     Equal texts are linked once.
     """
+
+    def within(part: Column) -> Column:
+        """The kinds of the other parts that a weak secret shares characters with."""
+        around = F.filter("weak", lambda w: (part["kind"] == "secret") & (w["kind"] != "secret") & touches(part, w))
+        return F.array_distinct(F.transform(around, lambda w: w["kind"]))
+
+    found = F.transform(F.concat("base", "weak"), lambda p: F.struct(p.alias("part"), within(p).alias("within")))
     parts = (
         scanned.where(F.size("weak") > 0)
-        .select("digest", F.explode(F.concat("base", "weak")).alias("part"))
+        .select("digest", F.inline(found))
         .distinct()
-        .select("digest", "part", F.col("part.start").alias("at"))
+        .select("digest", "part", "within", F.col("part.start").alias("at"))
     )
     role = F.coalesce(F.create_map(*(F.lit(x) for pair in _ROLES.items() for x in pair))[F.col("part.kind")], "part.kind")
     near = F.explode(F.array(*(F.floor(F.col("at") / SCOPE) + i for i in (-1, 0, 1))))
-    weak = parts.where(F.col("part.place") >= len(KINDS)).select("digest", "part", "at", near.alias("stretch"))
+    weak = parts.where(F.col("part.place") >= len(KINDS)).select("digest", "part", "within", "at", near.alias("stretch"))
     others = parts.select(
-        "digest", F.floor(F.col("at") / SCOPE).alias("stretch"), F.col("at").alias("other_at"), role.alias("other_role")
+        "digest", F.floor(F.col("at") / SCOPE).alias("stretch"), F.col("at").alias("other_at"), role.alias("other_role"),
+        F.col("within").alias("other_within"),
     )
     completes = F.lit(False)
     for kind, roles in _COMPLETED_BY.items():
         completes |= (F.col("part.kind") == kind) & F.col("other_role").isin(*roles)
+    completes &= ~F.array_contains("within", F.col("other_role")) & ~F.array_contains("other_within", F.col("part.kind"))
     return (
         weak.join(others, ["digest", "stretch"])
         .where(completes & (F.abs(F.col("at") - F.col("other_at")) <= SCOPE))
@@ -128,10 +138,20 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """The rows with every secret in ``text`` replaced by ``MASK``; a null text stays null, other columns stay as is."""
     linked = saved(link_parts(saved(scan(docs), "secrets")), "linked-secrets")
     hidden = linked.select(F.col("digest").alias("_digest"), F.col("linked").alias("_linked"))
+
+    def hide(state: Column, s: Column) -> Column:
+        """Overlapping spans share one mask."""
+        gap = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
+        return F.struct(
+            F.when(s["start"] < state["at"], state["kept"]).otherwise(F.concat(state["kept"], gap, F.lit(MASK))).alias("kept"),
+            F.greatest(state["at"], s["end"]).alias("at"),
+        )
+
     without_linked = F.aggregate(
-        F.reverse("_linked"),
-        F.col("text"),
-        lambda kept, s: F.overlay(kept, F.lit(MASK), s["start"] + 1, s["end"] - s["start"]),
+        "_linked",
+        F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")),
+        hide,
+        lambda state: F.concat(state["kept"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))),
     )
     clean = (
         docs.withColumn("_digest", F.md5(F.coalesce("text", F.lit(""))))
