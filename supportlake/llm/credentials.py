@@ -29,7 +29,8 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]{16,}+", lambda value: F.lit(True)),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", lambda value: F.lit(True)),
 )
-# Each weak part is found by a rare character inside it: kind, pattern from there on, what leads to it, the whole.
+# Random-looking words are matched whole: with a digit and a letter, or with a capital right after a small letter.
+# The other weak parts are found by a rare character inside: kind, pattern from there on, what leads to it, the whole.
 WEAK_KINDS = (
     (
         "identifier",
@@ -37,7 +38,12 @@ WEAK_KINDS = (
         r"""[A-Za-z_]+["']?\x20*""",
         r"(?i)^(?:user(?:name)?|login|account|client_?id|access_?(?:key_?)?id)[^A-Za-z_]",
     ),
-    ("secret", r"[0-9][A-Za-z0-9+/_=-]*+", r"[A-Za-z+/_=-]*", r"^(?=.*[A-Za-z]).{16}"),
+    (
+        "secret",
+        r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+",
+        "",
+        r"^(?:(?=.*[A-Za-z]).*[0-9]|.*[a-z][A-Z])",
+    ),
     ("endpoint", r"""://[^\s"'<>]++""", r"[A-Za-z0-9+.:-]*", r"^[A-Za-z]"),
 )
 # What each part of a credential is, and the parts that complete it.
