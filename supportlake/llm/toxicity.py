@@ -1,6 +1,7 @@
 """Toxicity from compression distance: words that fit a toxic dictionary far better than an ordinary one.
 
-Abuse is often one word in a long, harmless text, so the window that is compressed is a single word. One raw-content
+Abuse is often one word in a long, harmless text, so the window that is compressed is a single word. Scripts without
+spaces, and runs longer than any word, are cut into short windows from each character on. One raw-content
 zstandard dictionary holds the words that mark toxic training texts, another the words of ordinary ones. A window's
 evidence is the share of its size under the ordinary dictionary that the toxic one saves. A text counts as much as
 its strongest window, and that evidence is calibrated to a probability on texts that are in neither dictionary.
@@ -8,9 +9,11 @@ its strongest window, and that evidence is calibrated to a probability on texts
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from operator import getitem
 from zlib import crc32
 
@@ -24,6 +27,7 @@ from supportlake.llm.common import fit_monotone
 
 ORDINARY_WORDS = 8000
 WORD_BYTES = 48
+WINDOWS_BYTES = (6, 12)  # two and four characters of Chinese, Japanese or Thai
 CACHED_WORDS = 200_000
 
 # ASCII letters in lower case, digits and all bytes of other letters stay; the rest separates words.
@@ -34,10 +38,28 @@ _WORD_TABLE = bytes(
 # a letter that does not fit costs more than zstandard's own overhead.
 _WIDENED = [[bytes((c, place + 1, c ^ 0x55)) for c in range(256)] for place in range(WORD_BYTES)]
 _BEFORE, _AFTER = b"\xff" * 6, b"\xfe" * 6
+# First bytes of letters in scripts without spaces: Chinese and Japanese, Thai and Lao, Burmese, Khmer.
+_UNSPACED = re.compile(rb"[\xe3-\xe9]|\xe0[\xb8-\xbb]|\xe1[\x80-\x82\x9e\x9f]|\xf0[\xa0-\xb3]")
 
 
-def words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(_WORD_TABLE).split()
+def _windows(run: bytes) -> Iterator[bytes]:
+    """The run itself if it is a word, or else its windows from each character on, which cover every byte."""
+    if len(run) <= WORD_BYTES and not _UNSPACED.search(run):
+        yield run
+        return
+    for start, byte in enumerate(run):
+        if byte & 0xC0 != 0x80:  # not within a character
+            for size in WINDOWS_BYTES:
+                yield run[start : start + size]
+
+
+def words(text: str | None) -> Iterable[bytes]:
+    """The distinct words of a text, and windows of its unspaced runs, which may repeat."""
+    data = (text or "").encode("utf-8", "replace").translate(_WORD_TABLE)
+    runs = set(data.split())
+    if max(map(len, runs), default=0) <= WORD_BYTES and not _UNSPACED.search(data):
+        return runs
+    return chain.from_iterable(map(_windows, runs))
 
 
 def _widen(word: bytes) -> bytes:
@@ -75,7 +97,7 @@ class _Evidence(dict):
         return value
 
     def of(self, text: str | None) -> float:
-        return max(map(self.__getitem__, set(words(text))), default=0.0)
+        return max(map(self.__getitem__, words(text)), default=0.0)
 
 
 @dataclass(frozen=True)
