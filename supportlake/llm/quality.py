@@ -8,8 +8,10 @@ calibration, since a text that only repeats itself shrinks alike with any dictio
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from supportlake.llm.common import fit_logistic, fit_monotone, logistic
 
 DICTIONARY_BYTES = 1 << 18
 WINDOW_BYTES = 1 << 11
-EXCERPT_BYTES = 300
+EXCERPT_BYTES = 300  # a stretch of a text in a dictionary
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -66,18 +68,33 @@ class QualityModel:
             yield pd.Series(np.interp(logistic(_expand(x), self.weights), *self.curve))
 
 
+def _stretches(texts: list[bytes]) -> Iterator[bytes]:
+    """A stretch from anywhere in each text, then another of each, until all texts are used up."""
+    rng = random.Random(0)
+    left = [(text, rng.sample(starts := range(0, len(text), EXCERPT_BYTES), len(starts))) for text in texts]
+    while left := [(text, starts) for text, starts in left if starts]:
+        for text, starts in left:
+            start = starts.pop()
+            yield text[start : start + EXCERPT_BYTES]
+
+
 def train(samples: list[tuple[str, int]]) -> QualityModel:
     """Fit on (text, label) pairs, label 1 meaning good. Every other text fills the dictionaries, the rest calibrate.
 
+    Texts are taken in the order of a hash, whatever the order of the samples, and both dictionaries get the same size,
+    so that neither lacks texts of some kind that the other has.
     Without any sample the model answers 0.5 for every text; with one class only, it answers that class.
     """
-    halves = samples[::2], samples[1::2]
+    mixed = sorted(samples, key=lambda s: (crc32(s[0].encode("utf-8", "replace")), s))
+    halves = mixed[::2], mixed[1::2]
 
     def content(label: int) -> bytes:
-        excerpts = [t.encode("utf-8", "replace")[:EXCERPT_BYTES] for t, y in halves[0] if y == label]
-        return b"\n".join(excerpts)[:DICTIONARY_BYTES].ljust(8, b"\n")
+        texts = [t.encode("utf-8", "replace") for t, y in halves[0] if y == label]
+        return b"\n".join(_stretches(texts))[:DICTIONARY_BYTES]
 
     good, bad = content(1), content(0)
+    size = min(len(good), len(bad))
+    good, bad = (data[:size].ljust(8, b"\n") for data in (good, bad))
     if not halves[1]:
         return QualityModel(good, bad, np.zeros(6), (np.array([0.5]), np.array([0.5])))
     compressors = _compressor(good), _compressor(bad)
