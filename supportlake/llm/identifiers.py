@@ -2,8 +2,9 @@
 
 E-mail and IP addresses, card and phone numbers are found by pattern and check. They seed a bootstrapped search: the
 words before a known identifier are lexical patterns, a pattern is as good as the share of its instances that are
-identifiers of one kind, and an unknown instance is as good as its best pattern. After a few rounds the instances
-that score high enough are reported as identifiers of that kind, wherever they occur.
+identifiers of one kind, and an unknown instance is as good as its best pattern. Instances that score high enough
+support further patterns in the next round. After a few rounds they are reported as identifiers of that kind, wherever
+they occur.
 
 Everything runs as DataFrame expressions, joins and aggregations.
 """
@@ -17,7 +18,7 @@ from supportlake.llm.common import once, saved
 from supportlake.llm.spans import count_kind, digits, find_spans, labelled, led_by, listing, passing, touches
 
 ROUNDS = 3
-LEAST_SEEDS = 3
+LEAST_SUPPORT = 3  # seeds or confident instances that make a context a pattern
 LEAST_SCORE = 0.8
 
 # Possessive repeats and look-behinds keep matching linear in the text; the matches are those of the plain patterns.
@@ -96,8 +97,8 @@ def discover(scanned: DataFrame) -> DataFrame:
         contexts = (
             edges.select("context", "value").distinct().join(known, "value")
             .groupBy("context", "place")
-            .agg(F.sum("score").alias("hits"), F.sum((F.col("score") == 1).cast("int")).alias("seeds"))
-            .where(F.col("seeds") >= LEAST_SEEDS)
+            .agg(F.sum("score").alias("hits"), F.sum((F.col("score") >= LEAST_SCORE).cast("int")).alias("support"))
+            .where(F.col("support") >= LEAST_SUPPORT)
             .join(sizes, "context")
             .select("context", "place", (F.col("hits") / F.col("instances")).alias("quality"))
         )
