@@ -20,7 +20,7 @@ MOST_ROUNDS = 20
 LEAST_CHANGE = 1e-4
 MOST_DISTRUST = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LINK = r"""(?i)\shref\s*=\s*["']?[a-z][a-z0-9+.-]*+://([^/?#"'\s>]++)"""
+_LINK = r"""(?i)\shref\s*=\s*["']?(?:[a-z][a-z0-9+.-]*+:)?//([^/?#"'\s>]++)"""
 
 
 @dataclass(frozen=True)
