@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from supportlake.llm.common import once, saved
 
 DAMPING = 0.85
-MOST_ROUNDS = 20
 LEAST_CHANGE = 1e-4
 MOST_DISTRUST = 0.5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -72,7 +71,8 @@ def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of all hosts that a seed reaches.
 
     ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``seed``, the host's share of that kind. Rounds go on
-    until scores hardly change; each is written to the shared folder. Score at a host without links on is lost.
+    until scores hardly change; each is written to the shared folder. They end, since every round's change is at most
+    ``DAMPING`` times the one before. Score at a host without links on is lost.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "pages")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "pages")
@@ -84,7 +84,8 @@ def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     )
     seeds = saved(seeds, "host-seeds")
     scores = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
-    for _ in range(MOST_ROUNDS):
+    change = 1.0
+    while change >= LEAST_CHANGE:
         passed = scores.join(edges, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
         )
@@ -94,8 +95,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
         summed = after.unionByName(before).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
         rounds = saved(summed, "host-scores")
         scores = rounds.select("kind", "host", "score")
-        if (rounds.agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("change")).first()["change"] or 0) < LEAST_CHANGE:
-            break
+        change = rounds.agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("change")).first()["change"] or 0
     of = {kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) for kind in ("trust", "distrust")}
     return scores.groupBy("host").agg(*(total.alias(kind) for kind, total in of.items()))
 
