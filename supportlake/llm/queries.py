@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supportlake.llm import (
-    credentials, decontamination, hosts, identifiers, merkle, packing, quality, simhash, toxicity, warc,
+    credentials, decontamination, hosts, identifiers, merkle, mixing, packing, quality, simhash, toxicity, warc,
 )
 from supportlake.llm.common import held_out, labelled_sample
 from supportlake.workspace import read_table
@@ -20,6 +20,7 @@ RULES = (
     hosts.Rule("allow", "com", "/fr/"),
     hosts.Rule("block", "com", "/de/"),
 )
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def _sample(spark: SparkSession, tables_dir: str, label: str) -> list[tuple[str, int]]:
@@ -86,3 +87,9 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return merkle.edit_report(read_table(spark, tables_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of half as many words again as all documents have."""
+    plan = mixing.plan_mix(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
