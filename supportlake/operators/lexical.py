@@ -30,37 +30,32 @@ def tokenize(df: DataFrame, key: str = "point_id", text: str = "text") -> DataFr
     )
 
 
-def postings(docs: DataFrame, key: str = "point_id", text: str = "text") -> DataFrame:
-    """(term, doc, tf, dl) for every distinct term of every document."""
-    toks = docs.select(key, tokens(F.col(text)).alias("_t")).select(
-        key, F.size("_t").alias("dl"), F.explode("_t").alias("term")
+def postings(docs: DataFrame, key: str = "point_id", text: str = "text", owner: tuple[str, ...] = ()) -> DataFrame:
+    """(term, doc, tf, dl) for every distinct term of every document, with the document's ``owner`` columns."""
+    toks = docs.select(key, *owner, tokens(F.col(text)).alias("_t")).select(
+        key, *owner, F.size("_t").alias("dl"), F.explode("_t").alias("term")
     )
-    return toks.groupBy("term", key).agg(
+    return toks.groupBy("term", key, *owner).agg(
         F.count(F.lit(1)).cast("int").alias("tf"), F.first("dl").cast("int").alias("dl")
     )
 
 
-def _raw_idf(posts: DataFrame, documents: int) -> DataFrame:
+def weigh_terms(frequencies: DataFrame, documents: int) -> tuple[DataFrame, int, float | None]:
+    """Raw and floored IDF of every term, from its ``df``; also the number of terms and their mean raw IDF.
+
+    The mean is one number: it is computed first and enters the plan as a literal, not as a joined one-row table.
+    """
     n = F.lit(float(documents))
-    df_ = posts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return df_.withColumn("raw_idf", F.ln(n - F.col("df") + 0.5) - F.ln(F.col("df") + 0.5))
+    with_raw = frequencies.withColumn("raw_idf", F.ln(n - F.col("df") + 0.5) - F.ln(F.col("df") + 0.5))
+    count, mean = with_raw.agg(F.count(F.lit(1)), F.avg("raw_idf")).first()
+    floor = F.lit(EPSILON * mean if mean is not None else 0.0)
+    idf = F.when(F.col("raw_idf") >= 0, F.col("raw_idf")).otherwise(floor)
+    return with_raw.select("term", F.col("df").cast("long"), "raw_idf", idf.alias("idf")), count, mean
 
 
 def term_stats(posts: DataFrame, documents: int, key: str = "point_id") -> DataFrame:
-    """df, raw IDF and the floored IDF of every term.
-
-    The vocabulary-wide mean raw IDF is one number: it is computed first and
-    enters the plan as a literal, not as a joined one-row table.
-    """
-    with_raw = _raw_idf(posts, documents)
-    mean = with_raw.agg(F.avg("raw_idf")).first()[0]
-    floor = F.lit(EPSILON * mean if mean is not None else 0.0)
-    return with_raw.select(
-        "term",
-        F.col("df").cast("long"),
-        "raw_idf",
-        F.when(F.col("raw_idf") >= 0, F.col("raw_idf")).otherwise(floor).alias("idf"),
-    )
+    """df, raw IDF and the floored IDF of every term."""
+    return weigh_terms(posts.groupBy("term").agg(F.count(F.lit(1)).alias("df")), documents)[0]
 
 
 def corpus_row(spark, documents: int, total_tokens: int, terms: int, mean_raw_idf) -> DataFrame:
