@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from supportlake.operators.components import connected_components
 from supportlake.operators.contract import cast_ticket_id
-from supportlake.operators.tables import author_counts, merge_upsert
+from supportlake.operators.tables import author_counts
 from supportlake.schemas import TICKET_FIELDS
 from supportlake.sources import zones
+from supportlake.sources.segments import Segments
 from supportlake.workspace import saved
 
 CONTENT = ["author_id", "text", "created_at"]
@@ -81,19 +82,25 @@ def reply_threads(export: DataFrame) -> DataFrame:
 def merge_batches(silver: DataFrame, batches: DataFrame, zone_dir: str) -> DataFrame:
     """Merge batches into silver in order, keeping gold current from what each merge adds and removes.
 
-    Silver and gold under ``zone_dir`` get a version for each batch; silver is never counted again.
+    Under ``zone_dir`` each batch appends its tickets to silver and writes a version of gold; silver is never counted
+    or written again.
     Returns per author its rows ``before``, ``added``, ``removed`` and the final ``count``.
     """
-    silver = zones.write_version(silver.select(*TICKET_FIELDS), f"{zone_dir}/silver", 0)
+    store = Segments(silver.sparkSession, f"{zone_dir}/silver")
+    start = store.change()
+    silver = start.write("tickets", silver.select(*TICKET_FIELDS))
+    start.replace_all()
     gold = before = zones.write_version(author_counts(silver), f"{zone_dir}/gold", 0)
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     history = before.select("author_id", F.col("count").alias("before"), zero.alias("added"), zero.alias("removed"))
     numbers = sorted(r[0] for r in batches.select("batch_no").distinct().collect())
     for version, number in enumerate(numbers, 1):
-        latest = saved(
+        change = store.change()
+        latest = change.write(
+            "tickets",
             batches.where(F.col("batch_no") == number).groupBy("tweet_id")
             .agg(F.max_by(F.struct(*CONTENT), "arrival_id").alias("_row"))
-            .select("tweet_id", "_row.*").select(*TICKET_FIELDS), "batch")
+            .select("tweet_id", "_row.*").select(*TICKET_FIELDS))
         replaced = silver.join(latest.select("tweet_id"), "tweet_id", "left_semi")
         changes = saved(
             latest.select("author_id", one.alias("added"), zero.alias("removed"))
@@ -103,7 +110,8 @@ def merge_batches(silver: DataFrame, batches: DataFrame, zone_dir: str) -> DataF
         counts = gold.unionByName(changes.select("author_id", (F.col("added") - F.col("removed")).alias("count")))
         counts = counts.groupBy("author_id").agg(F.sum("count").alias("count")).where("count > 0")
         gold = zones.write_version(counts, f"{zone_dir}/gold", version)
-        silver = zones.write_version(merge_upsert(silver, latest, unique=True), f"{zone_dir}/silver", version)
+        change.replace(latest)
+        silver = store.read("tickets")
     final = gold.select("author_id", *(zero.alias(c) for c in ("before", "added", "removed")), "count")
     columns = ("before", "added", "removed", "count")
     return history.withColumn("count", zero).unionByName(final).groupBy("author_id").agg(*(F.sum(c).alias(c) for c in columns))

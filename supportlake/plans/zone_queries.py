@@ -11,7 +11,8 @@ from supportlake.operators.runlog import RunRecorder
 from supportlake.plans.jobs import refresh_zones
 from supportlake.schemas import TICKET_FIELDS, TICKET_SCHEMA
 from supportlake.sources import csv_files, zones
-from supportlake.workspace import fresh_dir, read_table
+from supportlake.sources.segments import Segments
+from supportlake.workspace import fresh_dir, read_table, table_path
 
 BATCH_KEEP = ("partition", "offset", "timestamp")
 
@@ -25,6 +26,13 @@ def _silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "silver_tickets").select(*TICKET_FIELDS)
 
 
+def _adopted_silver(spark: SparkSession, sf_dir: str, zone_dir: str) -> Segments:
+    """Silver of new zones that starts from the stored table, without a copy of it."""
+    silver = Segments(spark, f"{zone_dir}/silver")
+    silver.adopt(tickets=table_path(sf_dir, "silver_tickets"))
+    return silver
+
+
 def overwrite_bronze_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace bronze with the drained batch, unchanged, and read it back."""
     return zones.overwrite_zone(_batch(spark, sf_dir).select(*TICKET_FIELDS), fresh_dir(spark, "bronze"))
@@ -37,10 +45,11 @@ def create_empty_silver_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_latest_into_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver after upserting the latest version of each drained ticket."""
-    src = contract.latest_tickets(_batch(spark, sf_dir)).select(*TICKET_FIELDS)
-    merged = tables.merge_upsert(_silver(spark, sf_dir), src)
-    return zones.write_version(merged, fresh_dir(spark, "silver"), 1)
+    """Silver after upserting the latest version of each drained ticket; only these tickets are written."""
+    silver = _adopted_silver(spark, sf_dir, fresh_dir(spark, "zones"))
+    change = silver.change()
+    change.replace(change.write("tickets", contract.latest_tickets(_batch(spark, sf_dir)).select(*TICKET_FIELDS)))
+    return silver.read("tickets").select(*TICKET_FIELDS)
 
 
 def full_refresh_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,8 +78,9 @@ def top_authors(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
 
 def refresh_medallion_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze from the batch, silver merged, gold rebuilt; returns gold."""
-    result = refresh_zones(spark, _batch(spark, sf_dir), _silver(spark, sf_dir), fresh_dir(spark, "zones"))
-    return result.gold
+    zone_dir = fresh_dir(spark, "zones")
+    _adopted_silver(spark, sf_dir, zone_dir)
+    return refresh_zones(spark, _batch(spark, sf_dir), _silver(spark, sf_dir), zone_dir).gold
 
 
 def silver_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,6 +123,7 @@ def audited_zone_refresh(spark: SparkSession, sf_dir: str, run_id: str | None =
     rec = RunRecorder(spark, log_dir, job_namespace, job_name, [input_dataset], [output_dataset],
                       producer, schema_url, run_id, **kwargs)
     zone_dir = fresh_dir(spark, "zones")
+    _adopted_silver(spark, sf_dir, zone_dir)
 
     def job() -> int:
         result = refresh_zones(spark, _batch(spark, sf_dir), _silver(spark, sf_dir), zone_dir)
