@@ -158,6 +158,13 @@ class LexicalIndex:
         """BM25 of every (question, document) pair sharing at least one token."""
         return self.contributions(questions, qkey, text).groupBy(qkey, self.key).agg(F.sum("score").alias("score"))
 
+    def best_matches(self, questions: DataFrame, k: int = 10, qkey: str = "query_id", text: str = "query") -> DataFrame:
+        """The k best of the documents that share a token with the question; fewer or none if there are no more."""
+        scored = self.contributions(questions, qkey, text, by_document=True)
+        scored = scored.groupBy(qkey, self.key).agg(F.sum("score").alias("score"))
+        best = Window.partitionBy(qkey).orderBy(F.round("score", 9).desc(), F.col(self.key).asc())
+        return scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+
     def top_k(self, questions: DataFrame, k: int = 10, qkey: str = "query_id", text: str = "query") -> DataFrame:
         """The k best documents per question over the whole corpus.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from supportlake.operators import chunking, fusion, lexical, models, vectors
 from supportlake.operators.lexical import LexicalIndex
 from supportlake.operators.reindex import reindex_changed
+from supportlake.operators.replies import suggest_replies
 from supportlake.plans.jobs import build_index, hybrid_search
 from supportlake.workspace import fresh_dir, read_table
 
@@ -167,3 +168,8 @@ def reindex_changed_tickets(spark: SparkSession, sf_dir: str, encoder=None) -> D
     rows, collection = reindex_changed(read_table(spark, sf_dir, "silver_tickets"), _points(spark, sf_dir), encoder)
     collection.write.parquet(f"{fresh_dir(spark, 'reindex')}/points")
     return rows
+
+
+def suggest_past_replies(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """Answers for each question: the replies that the most similar customer tickets got."""
+    return suggest_replies(_questions(spark, sf_dir), read_table(spark, sf_dir, "tweet_export"), k)
