@@ -6,6 +6,9 @@ table and a streaming micro-batch.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,12 @@ def drop_incomplete(df: DataFrame, cols=TICKET_FIELDS) -> DataFrame:
     return df.na.drop(how="any", subset=list(cols))
 
 
+def is_publishable() -> Column:
+    """Whether an export row has all ticket columns and an id that casts."""
+    castable = cast_ticket_id(F.col("tweet_id")).isNotNull()
+    return reduce(and_, (F.col(c).isNotNull() for c in TICKET_FIELDS), castable)
+
+
 def split_export(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned tickets and the quarantined rows whose id does not cast.
 

@@ -55,9 +55,8 @@ def merge_latest_into_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 def full_refresh_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver recreated empty, then the whole batch merged in."""
     zone = fresh_dir(spark, "silver")
-    empty = zones.create_empty_zone(_silver(spark, sf_dir), zones.version_path(zone, 1))
-    merged = tables.merge_upsert(empty, _batch(spark, sf_dir).select(*TICKET_FIELDS))
-    return zones.write_version(merged, zone, 2)
+    empty = zones.create_empty_zone(_silver(spark, sf_dir), zone)
+    return zones.overwrite_zone(tables.merge_upsert(empty, _batch(spark, sf_dir).select(*TICKET_FIELDS)), zone)
 
 
 def merge_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,16 +92,14 @@ def silver_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows produced by each ingest and indexing stage."""
     export = read_table(spark, sf_dir, "tweet_export")
-    msgs = read_table(spark, sf_dir, "topic_messages")
-    checked = contract.check_messages(msgs)
-    return tables.stage_counts({
-        "exported": export,
-        "published": contract.clean_export(export),
-        "consumed": msgs,
-        "validated": checked.where("valid"),
-        "rejected": checked.where("not valid"),
-        "chunked": chunk_tickets(_silver(spark, sf_dir)),
-    })
+    checked = contract.check_messages(read_table(spark, sf_dir, "topic_messages"))
+    every = F.lit(True)
+    return (
+        tables.stage_counts(export, {"exported": every, "published": contract.is_publishable()})
+        .unionByName(tables.stage_counts(
+            checked, {"consumed": every, "validated": F.col("valid"), "rejected": ~F.col("valid")}))
+        .unionByName(tables.stage_counts(chunk_tickets(_silver(spark, sf_dir)), {"chunked": every}))
+    )
 
 
 def audited_zone_refresh(spark: SparkSession, sf_dir: str, run_id: str | None = None,
@@ -127,7 +124,7 @@ def audited_zone_refresh(spark: SparkSession, sf_dir: str, run_id: str | None =
 
     def job() -> int:
         result = refresh_zones(spark, _batch(spark, sf_dir), _silver(spark, sf_dir), zone_dir)
-        return result.silver.count()
+        return result.gold.agg(F.sum("count")).first()[0] or 0  # as many as silver has rows, without reading it again
 
     rec.run(job)
     return rec.events()

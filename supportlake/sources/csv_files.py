@@ -61,3 +61,16 @@ def scan_csv_tree(spark: SparkSession, root: str, schema: StructType) -> DataFra
     if not df.inputFiles():
         raise FileNotFoundError(f"no CSV file under {root}")
     return df.select("*", F.col("_metadata.file_path").alias("file_path"))
+
+
+def follow_csv_tree(spark: SparkSession, root: str, schema: StructType, table: str, checkpoint: str) -> DataFrame:
+    """Append the ``*.csv`` files that have come under ``root`` since the last call to a Parquet ``table``; returns it.
+
+    The checkpoint remembers which files were read, so none is read or appended twice.
+    """
+    new = spark.readStream.schema(schema).options(**READ_OPTIONS).options(
+        recursiveFileLookup="true", pathGlobFilter="*.csv").csv(root)
+    rows = new.select("*", F.col("_metadata.file_path").alias("file_path"))
+    query = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table)
+    query.awaitTermination()
+    return spark.read.schema(rows.schema).parquet(table)

@@ -1,9 +1,8 @@
 """Bronze, silver and gold zones kept as folders of Parquet (or another format).
 
-A zone that is merged into is versioned: each write goes to a new
-``v<number>`` folder and readers take the highest committed one, so a merge
-never overwrites the table it is reading, and a replayed write simply
-rewrites the same version.
+Zones are versioned: each write goes to a new ``v<number>`` folder and
+readers take the highest committed one, so a job never overwrites the table
+it is reading, and a replayed write simply rewrites the same version.
 """
 
 from __future__ import annotations
@@ -14,18 +13,24 @@ DEFAULT_FORMAT = "parquet"
 
 
 def overwrite_zone(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Replace the zone's content with ``df`` and return the zone read back."""
-    df.write.format(fmt).mode("overwrite").save(path)
-    return scan_zone(df.sparkSession, path, fmt)
+    """Replace the zone's content with ``df`` and return the zone read back.
+
+    The new content is written beside the old one, which readers see until the write has finished, or for good if it
+    fails.
+    """
+    versions = committed_versions(df.sparkSession, path)
+    return write_version(df, path, versions[-1] + 1 if versions else 1, fmt)
 
 
 def create_empty_zone(like: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """A zero-row zone with ``like``'s columns and types, replacing any previous one."""
+    """A zero-row zone with ``like``'s columns and types, in place of any previous content."""
     return overwrite_zone(like.limit(0), path, fmt)
 
 
 def scan_zone(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    return spark.read.format(fmt).load(path)
+    """A zone's current content; a folder without versions is read as it is."""
+    versions = committed_versions(spark, path)
+    return spark.read.format(fmt).load(version_path(path, versions[-1]) if versions else path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,9 +72,11 @@ def read_version(spark: SparkSession, zone: str, version: int | None = None,
         version = versions[-1]
     elif version not in versions:
         return None
-    return scan_zone(spark, version_path(zone, version), fmt)
+    return spark.read.format(fmt).load(version_path(zone, version))
 
 
 def write_version(df: DataFrame, zone: str, version: int, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Write one version of a zone (idempotent: a replay rewrites the same folder)."""
-    return overwrite_zone(df, version_path(zone, version), fmt)
+    path = version_path(zone, version)
+    df.write.format(fmt).mode("overwrite").save(path)
+    return df.sparkSession.read.format(fmt).load(path)
