@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from supportlake.workspace import fresh_dir
 
-HEAVY_KEYS = 1000
-
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the session's shared folder and read it back, so that later steps never recompute it."""
@@ -95,19 +93,3 @@ def fit_monotone(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.array([edge for _, _, lowest, highest in pools for edge in (lowest, highest)])
     rates = np.array([(hits + 0.5) / (rows + 1) for hits, rows, _, _ in pools])
     return edges, np.repeat(np.maximum.accumulate(rates), 2)
-
-
-def join_by_key(rows: DataFrame, table: DataFrame, key: str, held: str) -> DataFrame:
-    """Join each row to the one row of ``table`` that has its ``key``; null keys match.
-
-    The column ``held`` of ``table`` tells how many rows have each key. At most ``HEAVY_KEYS`` keys can have more than
-    that part of all rows, so their rows are joined by broadcast and never meet in one task. The others are joined by key.
-    """
-    total = table.agg(F.sum(held)).first()[0] or 0
-    table = table.withColumnRenamed(key, "_key")
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    heavy = table.where(F.col(held) > total / HEAVY_KEYS)
-    light = table.where(F.col(held) <= total / HEAVY_KEYS)
-    by_broadcast = rows.join(F.broadcast(heavy), same_key)
-    by_shuffle = rows.join(F.broadcast(heavy.select("_key")), same_key, "left_anti").join(light, same_key)
-    return by_broadcast.unionByName(by_shuffle).drop("_key")
