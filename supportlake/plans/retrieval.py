@@ -25,11 +25,16 @@ def _questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "support_questions")
 
 
+def build_lexical_index(spark: SparkSession, sf_dir: str) -> str:
+    """Store a BM25 index over the stored chunks and return its path, which searches take as ``index``."""
+    path = fresh_dir(spark, "lexical")
+    LexicalIndex.build_to(_points(spark, sf_dir).select("point_id", "text"), path)
+    return path
+
+
 def _lexical(spark: SparkSession, sf_dir: str, index: str | None = None) -> LexicalIndex:
     """The BM25 index stored at ``index``, or a new one over the stored chunks."""
-    if index:
-        return LexicalIndex.load(spark, index)
-    return LexicalIndex.build_to(_points(spark, sf_dir).select("point_id", "text"), fresh_dir(spark, "lexical"))
+    return LexicalIndex.load(spark, index or build_lexical_index(spark, sf_dir))
 
 
 def split_ticket_sentences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -144,14 +149,14 @@ def assemble_prompt_context(spark: SparkSession, sf_dir: str,
     return fusion.assemble_prompts(hybrid_search_questions(spark, sf_dir), _questions(spark, sf_dir), template)
 
 
-def rerank_candidates(spark: SparkSession, sf_dir: str, scorer=None) -> DataFrame:
+def rerank_candidates(spark: SparkSession, sf_dir: str, scorer=None, index: str | None = None) -> DataFrame:
     """Each question's five fused chunks, scored by a pair model and reordered."""
-    return fusion.rerank(hybrid_search_questions(spark, sf_dir), _questions(spark, sf_dir), scorer)
+    return fusion.rerank(hybrid_search_questions(spark, sf_dir, index), _questions(spark, sf_dir), scorer)
 
 
-def answer_questions_reranked(spark: SparkSession, sf_dir: str, scorer=None) -> DataFrame:
+def answer_questions_reranked(spark: SparkSession, sf_dir: str, scorer=None, index: str | None = None) -> DataFrame:
     """Hybrid search then rerank: the final answers per question."""
-    return rerank_candidates(spark, sf_dir, scorer)
+    return rerank_candidates(spark, sf_dir, scorer, index)
 
 
 def embed_ticket_chunks(spark: SparkSession, sf_dir: str, encoder=None, dim: int = models.DEFAULT_DIM) -> DataFrame:
