@@ -146,7 +146,9 @@ class LexicalIndex:
         qterms = side(self.terms.select("term", "idf").join(side(qt), "term"))
         posts = self.postings
         if by_document:
-            posts = posts.join(side(qt.select("term").distinct()), "term", "left_semi").repartition(self.key)
+            # A stated number of partitions: few postings become many scores, so adaptive execution must not merge them.
+            parts = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            posts = posts.join(side(qt.select("term").distinct()), "term", "left_semi").repartition(parts, self.key)
         hits = posts.join(qterms, "term")
         # corpus statistics are one row: the average length enters as a literal
         avgdl = F.lit(self.corpus.first()["avgdl"] or 1.0)
@@ -158,12 +160,21 @@ class LexicalIndex:
         """BM25 of every (question, document) pair sharing at least one token."""
         return self.contributions(questions, qkey, text).groupBy(qkey, self.key).agg(F.sum("score").alias("score"))
 
+    def _ranked(self, scored: DataFrame, k: int, qkey: str) -> DataFrame:
+        """The k best of each question's scored documents, with their rank; ties at nine decimals go by id.
+
+        The rounded score is a column of its own: as part of the sort order it would be rounded for each comparison.
+        """
+        best = Window.partitionBy(qkey).orderBy(F.col("_rounded").desc(), F.col(self.key).asc())
+        rounded = scored.withColumn("_rounded", F.round("score", 9))
+        return rounded.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+            qkey, F.col("rank").cast("int"), self.key, "score"
+        )
+
     def best_matches(self, questions: DataFrame, k: int = 10, qkey: str = "query_id", text: str = "query") -> DataFrame:
         """The k best of the documents that share a token with the question; fewer or none if there are no more."""
         scored = self.contributions(questions, qkey, text, by_document=True)
-        scored = scored.groupBy(qkey, self.key).agg(F.sum("score").alias("score"))
-        best = Window.partitionBy(qkey).orderBy(F.round("score", 9).desc(), F.col(self.key).asc())
-        return scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+        return self._ranked(scored.groupBy(qkey, self.key).agg(F.sum("score").alias("score")), k, qkey)
 
     def top_k(self, questions: DataFrame, k: int = 10, qkey: str = "query_id", text: str = "query") -> DataFrame:
         """The k best documents per question over the whole corpus.
@@ -179,7 +190,6 @@ class LexicalIndex:
         q = questions.select(qkey)
         mean_raw = self.corpus.select("mean_raw_idf").first()
         negative = mean_raw is not None and mean_raw[0] is not None and mean_raw[0] < 0
-        best = Window.partitionBy(qkey).orderBy(F.round("score", 9).desc(), F.col(key).asc())
         scored = self.contributions(questions, qkey, text, by_document=True)
         scored = scored.groupBy(qkey, key).agg(F.sum("score").alias("score"))
         width = k
@@ -189,7 +199,7 @@ class LexicalIndex:
             width += int(neg.agg(F.max("_neg")).first()[0] or 0)
             q = q.join(neg, qkey, "left").select(qkey, (F.col("_w") + F.coalesce("_neg", F.lit(0))).alias("_w"))
         else:
-            scored = scored.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k).drop("_rank")
+            scored = self._ranked(scored, k, qkey).drop("rank")
         # the `width` lowest ids: a bounded set, numbered in one small task
         low = self.ids.orderBy(key).limit(width)
         low = low.select(key, F.row_number().over(Window.orderBy(key)).alias("_pos"))
@@ -199,6 +209,4 @@ class LexicalIndex:
             .select(qkey, key, F.lit(0.0).alias("score"))
         )
         cand = scored.unionByName(pads).groupBy(qkey, key).agg(F.sum("score").alias("score"))
-        return cand.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-            qkey, F.col("rank").cast("int"), key, "score"
-        )
+        return self._ranked(cand, k, qkey)

@@ -7,6 +7,8 @@ it is reading, and a replayed write simply rewrites the same version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_FORMAT = "parquet"
@@ -44,6 +46,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(root)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and folders; none if it doesn't exist."""
+    fs, root, _ = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, file, jvm = _fs(spark, path)
+    stream = fs.open(file)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which others see whole or not at all; an existing one is an error."""
+    fs, file, jvm = _fs(spark, path)
+    part = jvm.org.apache.hadoop.fs.Path(file.getParent(), f".{uuid.uuid4().hex}")
+    stream = fs.create(part, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(file) or not fs.rename(part, file):
+        raise FileExistsError(path)
+
+
 def committed_versions(spark: SparkSession, zone: str) -> list[int]:
     """Versions of a zone whose write finished (they hold a _SUCCESS marker)."""
     fs, root, jvm = _fs(spark, zone)
