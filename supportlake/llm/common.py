@@ -81,12 +81,14 @@ def logistic(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 def fit_monotone(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Knots of a non-decreasing calibration curve through 0/1 labels, for ``np.interp``.
 
-    Neighbouring values are pooled until their label rates rise with ``x``. Each pool counts half a positive and half
-    a negative more than it has, so that no probability is 0 or 1.
+    Rows with equal values form a pool, and neighbouring pools are joined until their label rates rise with ``x``. Each
+    pool counts half a positive and half a negative more than it has, so that no probability is 0 or 1.
     """
     pools: list[list[float]] = []  # positives, rows, lowest x, highest x
-    for value, label in sorted(zip(x.tolist(), y.tolist(), strict=True)):
-        pools.append([label, 1, value, value])
+    values, place = np.unique(x, return_inverse=True)
+    positives, counts = np.bincount(place, y, len(values)), np.bincount(place, minlength=len(values))
+    for value, positive, count in zip(values.tolist(), positives.tolist(), counts.tolist(), strict=True):
+        pools.append([positive, count, value, value])
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             hits, rows, _, highest = pools.pop()
             pools[-1] = [pools[-1][0] + hits, pools[-1][1] + rows, pools[-1][2], highest]
