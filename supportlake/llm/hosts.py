@@ -70,7 +70,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of all hosts that a seed reaches.
 
-    ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``seed``, the host's share of that kind. Rounds go on
+    ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``seed``, on one scale for both kinds. Rounds go on
     until scores hardly change; each is written to the shared folder. They end, since every round's change is at most
     ``DAMPING`` times the one before. Score at a host without links on is lost.
     """
@@ -104,14 +104,15 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], most_distrust: float =
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for each row.
 
     The longest rule that fits decides. Without one, a page is blocked when distrust makes up more than
-    ``most_distrust`` of its host's score, and allowed otherwise, also when the host is unknown.
+    ``most_distrust`` of its host's score, and allowed otherwise, also when the host is unknown. A page that a rule
+    judges weighs the same in both kinds of score, so hosts without links are judged by their own pages alone. Repeated
+    rows stay and count each time; an empty table gives an empty result.
     """
     ruled = apply_rules(pages, rules)
     kind = F.when(F.col("ruled") == "allow", "trust").otherwise("distrust")
     counted = ruled.where("ruled IS NOT NULL AND host <> ''").groupBy(kind.alias("kind"), "host").count()
     counted = saved(counted, "ruled-hosts")
-    totals = {row["kind"]: row["n"] for row in counted.groupBy("kind").agg(F.sum("count").alias("n")).collect()}
-    total = F.when(F.col("kind") == "trust", totals.get("trust", 1)).otherwise(totals.get("distrust", 1))
+    total = counted.agg(F.sum("count")).first()[0] or 1
     seeds = counted.select("kind", "host", (F.col("count") / total).alias("seed"))
     scores = spread_trust(seeds, saved(host_links(ruled), "host-links"))
     suspect = saved(
