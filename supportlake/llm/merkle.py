@@ -67,12 +67,26 @@ def likeness(a: str, b: str) -> float:
 
 
 def edited_paragraphs(a: str, b: str) -> list[tuple[int, int]]:
-    """(section, paragraph) of each branch in which two trees differ, by place."""
+    """(section, paragraph) of each branch that one of two trees has and the other lacks.
+
+    What was only shifted by an insertion or a deletion is no edit. Where the trees have the same paragraphs in another
+    order or in other sections, the places that differ are returned.
+    """
     if a.partition(":")[0] == b.partition(":")[0]:
         return []
     branches = [
-        {(i, j): leaves for i, section in enumerate(_parse(x)) for j, leaves in enumerate(section)} for x in (a, b)
+        {(i, j): tuple(leaves) for i, section in enumerate(_parse(x)) for j, leaves in enumerate(section)} for x in (a, b)
     ]
+    edited = set()
+    for own, other in (branches, branches[::-1]):
+        unmatched = Counter(other.values())
+        for at, leaves in own.items():
+            if unmatched[leaves]:
+                unmatched[leaves] -= 1
+            else:
+                edited.add(at)
+    if edited:
+        return sorted(edited)
     return sorted(at for at in {**branches[0], **branches[1]} if branches[0].get(at) != branches[1].get(at))
 
 
