@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlake.llm.common import once, saved
-from supportlake.llm.spans import count_kind, find_spans, labelled, led_by, listing, mask, passing, touches
+from supportlake.llm.spans import count_kind, find_spans, labelled, led_by, listing, mask, passing, replace_spans, touched
 
-SCOPE = 200  # code points between the starts of two parts of one credential
+SCOPE = 200  # most code points between two parts of one credential
 MASK = "[secret]"
 
 _VALUE = r"[A-Za-z0-9+/_.=-]"
@@ -29,28 +29,47 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]{16,}+", lambda value: F.lit(True)),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", lambda value: F.lit(True)),
 )
-# Random-looking words are matched whole: with a digit and a letter, or with a capital right after a small letter.
-# The other weak parts are found by a rare character inside: kind, pattern from there on, what leads to it, the whole.
+# Weak parts: kind, pattern, what leads to it (read backwards), and what the whole must look like. Identifiers and
+# endpoints are found by a rare character inside.
 WEAK_KINDS = (
     (
         "identifier",
         r"""[:=]\x20*["']?[A-Za-z0-9@._-]{3,}+""",
-        r"""[A-Za-z_]+["']?\x20*""",
+        r"""^(\x20*["']?[A-Za-z_]*)()()""",
         r"(?i)^(?:user(?:name)?|login|account|client_?id|access_?(?:key_?)?id)[^A-Za-z_]",
     ),
     (
         "secret",
         r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+",
         "",
-        r"^(?:(?=.*[A-Za-z]).*[0-9]|.*[a-z][A-Z])",
+        "",
     ),
-    ("endpoint", r"""://[^\s"'<>]++""", r"[A-Za-z0-9+.:-]*", r"^[A-Za-z]"),
+    ("endpoint", r"""://[^\s"'<>]++""", r"^([A-Za-z0-9+.:-]*)()()", r"^[A-Za-z]"),
 )
+# Where letters and digits meet, and where a word would begin in letters of mixed case.
+_DIGIT_TURN = "(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]"
+_TURN = f"{_DIGIT_TURN}|(?<=[a-z])[A-Z]|(?<=[A-Z])[A-Z](?=[a-z])"
+_UUID = "^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+LEAST_TURNS = 4
 # What each part of a credential is, and the parts that complete it.
 _ROLES = {"assign": "secret", "hex": "secret", "access": "identifier"}
 _COMPLETED_BY = {"secret": ("identifier", "endpoint"), "identifier": ("secret",), "endpoint": ("secret",)}
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether letters of both cases and digits alternate as they do in no word, name or date.
+
+    Each part between signs is judged alone, since ordinary words and numbers are often joined by hyphens or slashes.
+    """
+
+    def random(part: Column) -> Column:
+        turns = F.regexp_count(part, F.lit(_TURN))
+        dense = (turns >= LEAST_TURNS) & (turns * 4 >= F.length(part))
+        return dense | (F.regexp_count(part, F.lit(_DIGIT_TURN)) >= LEAST_TURNS)
+
+    return value.rlike(_UUID) | F.exists(F.split(value, "[^A-Za-z0-9]"), random)
+
+
 def _by_start(spans: Column) -> Column:
     return F.array_sort(
         F.transform(
@@ -66,54 +85,73 @@ def scan(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, text digest, base spans, and weak parts outside them."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     patterns = {kind: pattern for kind, pattern, _ in KINDS} | {kind: pattern for kind, pattern, _, _ in WEAK_KINDS}
-    found = find_spans(texts, "text", patterns)
+    leads = {kind: lead for kind, _, lead, _ in WEAK_KINDS if lead}
+    found = find_spans(texts, "text", patterns, leads)
     base = (labelled(passing(F.col(kind), check), kind, place) for place, (kind, _, check) in enumerate(KINDS))
     weak = (
-        labelled(passing(led_by(F.col(kind), lead), lambda value: value.rlike(whole)), kind, len(KINDS) + i)
+        labelled(
+            passing(led_by(F.col(kind)), lambda value: value.rlike(whole)) if lead else passing(F.col(kind), _looks_random),
+            kind, len(KINDS) + i,
+        )
         for i, (kind, _, lead, whole) in enumerate(WEAK_KINDS)
     )
     found = once(
         found.withColumn("digest", F.md5("text")), base=_by_start(F.concat(*base)), weak=_by_start(F.concat(*weak))
     )
-    outside = F.filter("weak", lambda w: ~F.exists("base", lambda b: touches(w, b)))
+    found = touched(found, "known", "weak", F.col("base"))
+    outside = F.filter("weak", lambda w, i: F.get("known", i).isNull())
     return found.select("doc_id", "digest", "base", outside.alias("weak"))
 
 
 def link_parts(scanned: DataFrame) -> DataFrame:
     """The weak parts with a complementary part in scope: ``digest`` and the array ``linked``.
 
+    ``linked`` holds the parts by start, each with ``bare``: whether it is an endpoint that no weak secret is part of.
     Parts meet by text and by stretch of ``SCOPE`` code points, so a group holds no more parts than fit in a stretch.
     Equal texts are linked once.
     """
-
-    def within(part: Column) -> Column:
+    weak_secret = {kind: len(KINDS) + i for i, (kind, *_) in enumerate(WEAK_KINDS)}["secret"]
+    parts = scanned.where(F.size("weak") > 0).select("digest", "base", "weak").dropDuplicates(["digest"])
+    # Which weak secrets lie in an identifier or an endpoint, and which of these hold a weak secret.
+    for kind in ("identifier", "endpoint"):
+        parts = touched(parts, f"in_{kind}", "weak", F.filter("weak", lambda w: w["kind"] == kind))
+    parts = touched(parts, "with_secret", "weak", F.filter("weak", lambda w: w["kind"] == "secret"))
+
+    def within(part: Column, i: Column) -> Column:
         """The kinds of the other parts that a weak secret shares characters with."""
-        around = F.filter("weak", lambda w: (part["kind"] == "secret") & (w["kind"] != "secret") & touches(part, w))
-        return F.array_distinct(F.transform(around, lambda w: w["kind"]))
-
-    found = F.transform(F.concat("base", "weak"), lambda p: F.struct(p.alias("part"), within(p).alias("within")))
-    parts = (
-        scanned.where(F.size("weak") > 0)
-        .select("digest", F.inline(found))
-        .distinct()
-        .select("digest", "part", "within", F.col("part.start").alias("at"))
+        around = [F.when(F.get(f"in_{kind}", i).isNotNull(), kind) for kind in ("identifier", "endpoint")]
+        return F.when(part["place"] == weak_secret, F.array_compact(F.array(*around))).otherwise(F.array().cast("array<string>"))
+
+    none = F.array().cast("array<string>")
+    found = F.concat(
+        F.transform("base", lambda p: F.struct(p.alias("part"), none.alias("within"), F.lit(False).alias("bare"))),
+        F.transform(
+            "weak",
+            lambda p, i: F.struct(
+                p.alias("part"), within(p, i).alias("within"),
+                ((p["kind"] == "endpoint") & F.get("with_secret", i).isNull()).alias("bare"),
+            ),
+        ),
     )
+    parts = parts.select("digest", F.inline(found))
     role = F.coalesce(F.create_map(*(F.lit(x) for pair in _ROLES.items() for x in pair))[F.col("part.kind")], "part.kind")
-    near = F.explode(F.array(*(F.floor(F.col("at") / SCOPE) + i for i in (-1, 0, 1))))
-    weak = parts.where(F.col("part.place") >= len(KINDS)).select("digest", "part", "within", "at", near.alias("stretch"))
+    first, last = F.floor(F.col("part.start") / SCOPE), F.floor((F.col("part.end") - 1) / SCOPE)
+    weak = parts.where(F.col("part.place") >= len(KINDS)).select("*", F.explode(F.sequence(first - 1, last + 1)).alias("stretch"))
+    # No part lies inside a part that completes it, so the stretches of both ends are enough to meet.
     others = parts.select(
-        "digest", F.floor(F.col("at") / SCOPE).alias("stretch"), F.col("at").alias("other_at"), role.alias("other_role"),
-        F.col("within").alias("other_within"),
+        "digest", F.explode(F.array_distinct(F.array(first, last))).alias("stretch"), F.col("part.start").alias("other_start"),
+        F.col("part.end").alias("other_end"), role.alias("other_role"), F.col("within").alias("other_within"),
     )
     completes = F.lit(False)
     for kind, roles in _COMPLETED_BY.items():
         completes |= (F.col("part.kind") == kind) & F.col("other_role").isin(*roles)
     completes &= ~F.array_contains("within", F.col("other_role")) & ~F.array_contains("other_within", F.col("part.kind"))
+    between = F.greatest(F.col("part.start") - F.col("other_end"), F.col("other_start") - F.col("part.end"))
     return (
         weak.join(others, ["digest", "stretch"])
-        .where(completes & (F.abs(F.col("at") - F.col("other_at")) <= SCOPE))
+        .where(completes & (between <= SCOPE))
         .groupBy("digest")
-        .agg(F.array_sort(F.collect_set("part")).alias("linked"))
+        .agg(F.array_sort(F.collect_set(F.struct("part.*", "bare"))).alias("linked"))
     )
 
 
@@ -124,7 +162,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     texts get equal spans, and repeated rows stay.
     """
     scanned = saved(scan(docs), "secrets")
-    linked = saved(link_parts(scanned), "linked-secrets")
+    spans = F.transform("linked", lambda p: p.dropFields("bare")).alias("linked")
+    linked = saved(link_parts(scanned).select("digest", spans), "linked-secrets")
     return scanned.join(linked, "digest", "left").select(
         "doc_id", "base",
         F.when(F.col("linked").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "linked"))).alias("spans"),
@@ -141,29 +180,15 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """The rows with every secret in ``text`` replaced by ``MASK``; a null text stays null, other columns stay as is."""
-    linked = saved(link_parts(saved(scan(docs), "secrets")), "linked-secrets")
-    hidden = linked.select(F.col("digest").alias("_digest"), F.col("linked").alias("_linked"))
-
-    def hide(state: Column, s: Column) -> Column:
-        """Overlapping spans share one mask."""
-        gap = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
-        return F.struct(
-            F.when(s["start"] < state["at"], state["kept"]).otherwise(F.concat(state["kept"], gap, F.lit(MASK))).alias("kept"),
-            F.greatest(state["at"], s["end"]).alias("at"),
-        )
+    """The rows with every secret in ``text`` replaced by ``MASK``; a null text stays null, other columns stay as is.
 
-    without_linked = F.aggregate(
-        "_linked",
-        F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")),
-        hide,
-        lambda state: F.concat(state["kept"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))),
-    )
-    clean = (
-        docs.withColumn("_digest", F.md5(F.coalesce("text", F.lit(""))))
-        .join(hidden, "_digest", "left")
-        .withColumn("text", F.when(F.col("_linked").isNull(), F.col("text")).otherwise(without_linked))
-    )
+    An address that only stands beside a secret stays; one that holds a secret is replaced whole.
+    """
+    linked = saved(link_parts(saved(scan(docs), "secrets")), "linked-secrets")
+    hidden = linked.select("digest", F.filter("linked", lambda p: ~p["bare"]).alias("hidden"))
+    others = F.struct(*(F.col(name) for name in docs.columns if name != "text"))  # so that no name clashes
+    texts = docs.select(others.alias("row"), "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    clean = replace_spans(texts.join(hidden, "digest", "left"), "text", "hidden", MASK)
     for _, pattern, check in KINDS:
         clean = mask(clean, "text", pattern, check, MASK)
-    return clean.select(*docs.columns)
+    return clean.select("row.*", "text").select(*docs.columns)

@@ -3,8 +3,8 @@
 E-mail and IP addresses, card and phone numbers are found by pattern and check. They seed a bootstrapped search: the
 words before a known identifier are lexical patterns, a pattern is as good as the share of its instances that are
 identifiers of one kind, and an unknown instance is as good as its best pattern. Instances that score high enough
-support further patterns in the next round. After a few rounds they are reported as identifiers of that kind, wherever
-they occur.
+support further patterns in the next round. When no score rises any more, they are reported as identifiers of that
+kind, wherever they occur.
 
 Everything runs as DataFrame expressions, joins and aggregations.
 """
@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supportlake.llm.common import once, saved
-from supportlake.llm.spans import count_kind, digits, find_spans, labelled, led_by, listing, passing, touches
+from supportlake.llm.spans import count_kind, digits, find_spans, labelled, led_by, listing, passing, touched
 
-ROUNDS = 3
 LEAST_SUPPORT = 3  # seeds or confident instances that make a context a pattern
 LEAST_SCORE = 0.8
 
@@ -26,9 +25,10 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Neighbouring words that each hold a digit or an at sign, from the first such character on, and the word's beginning.
+# Neighbouring words that each hold a digit or an at sign, from the first such character on. Read backwards from there:
+# the beginning of the word, and the two words before it.
 _CANDIDATE = r"[0-9@]\S*+(?:\x20(?=[^\s0-9@]*+[0-9@])\S++)*+"
-_LEAD = r"\S*"
+_LEAD = r"^(\S*)\s*(\S*)\s*(\S*)"
 _EDGES = ".,;:!?#$%&*|\"'()[]{}<>"
 
 
@@ -48,41 +48,39 @@ KINDS = (
 )
 
 
-def _contexts(before: Column) -> Column:
+def _contexts(lead: Column) -> Column:
     """The last word before an instance, and the last two."""
-    found = F.regexp_extract_all(F.lower(before), F.lit(r"\S+"), F.lit(0))
-    return F.when(F.size(found) == 0, F.array().cast("array<string>")).otherwise(
-        F.array_distinct(
-            F.array(F.element_at(found, -1), F.array_join(F.slice(found, -F.least(F.size(found), F.lit(2)), 2), " "))
-        )
-    )
+    last, both = F.lower(lead[1]), F.lower(F.ltrim(F.concat(lead[2], F.lit(" "), lead[1])))
+    return F.when(last == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.array(last, both)))
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, text digest, base spans, and candidates with the kind of the base span they touch."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     patterns = {kind: pattern for kind, pattern, _ in KINDS} | {"candidate": _CANDIDATE}
-    found = find_spans(texts, "text", patterns)
+    found = find_spans(texts, "text", patterns, {"candidate": _LEAD})
     base = (labelled(passing(F.col(kind), check), kind, place) for place, (kind, _, check) in enumerate(KINDS))
-    found = once(
-        found.withColumn("digest", F.md5("text")), base=F.concat(*base), tokens=led_by(F.col("candidate"), _LEAD)
-    )
+    found = once(found.withColumn("digest", F.md5("text")), base=F.concat(*base), tokens=led_by(F.col("candidate")))
+    found = touched(found, "places", "tokens", F.col("base"))
 
-    def candidate(t: Column) -> Column:
+    def candidate(t: Column, place: Column) -> Column:
         return F.struct(
             (t["start"] + F.length(t["value"]) - F.length(F.ltrim(t["value"], F.lit(_EDGES)))).alias("start"),
             (t["end"] - F.length(t["value"]) + F.length(F.rtrim(t["value"], F.lit(_EDGES)))).alias("end"),
             F.lower(F.btrim(t["value"], F.lit(_EDGES))).alias("value"),
-            _contexts(t["before"]).alias("contexts"),
-            F.get(F.filter("base", lambda b: touches(t, b)), F.lit(0))["place"].alias("place"),
+            _contexts(t["lead"]).alias("contexts"),
+            place.alias("place"),
         )
 
-    candidates = F.filter(F.transform("tokens", candidate), lambda c: c["value"] != "")
+    candidates = F.filter(F.zip_with("tokens", "places", candidate), lambda c: c["value"] != "")
     return found.select("doc_id", "digest", "base", candidates.alias("candidates"))
 
 
 def discover(scanned: DataFrame) -> DataFrame:
-    """Values that are not known by pattern but score as identifiers: ``value``, ``place`` of the kind, ``score``."""
+    """Values that are not known by pattern but score as identifiers: ``value``, ``place`` of the kind, ``score``.
+
+    Scores are whole hundredths and only rise from round to round. The search ends with the first round in which none does.
+    """
     edges = saved(
         scanned.select(F.explode("candidates").alias("c"))
         .select(F.explode("c.contexts").alias("context"), "c.value", "c.place")
@@ -92,8 +90,8 @@ def discover(scanned: DataFrame) -> DataFrame:
     sizes = edges.groupBy("context").agg(F.count_distinct("value").alias("instances"))
     seeds = edges.where("place IS NOT NULL").select("value", "place", F.lit(1.0).alias("score")).distinct()
     unknown = edges.where("place IS NULL").select("context", "value")
-    known = seeds
-    for _ in range(ROUNDS):
+    known, total, before = seeds, 0, -1
+    while total > before:
         contexts = (
             edges.select("context", "value").distinct().join(known, "value")
             .groupBy("context", "place")
@@ -102,12 +100,14 @@ def discover(scanned: DataFrame) -> DataFrame:
             .join(sizes, "context")
             .select("context", "place", (F.col("hits") / F.col("instances")).alias("quality"))
         )
-        found = (
+        found = saved(
             unknown.join(contexts, "context")
             .groupBy("value", "place")
-            .agg((F.max("quality") * 0.999).alias("score"))  # below any seed
+            .agg((F.floor(F.max("quality") * 99) / 100).alias("score")),  # below any seed
+            "identifier-scores",
         )
         known = seeds.unionByName(found)
+        total, before = found.agg(F.sum(F.round(F.col("score") * 100).cast("long"))).first()[0] or 0, total
     best = found.groupBy("value").agg(F.max(F.struct("score", "place")).alias("best"))
     return best.select("value", "best.*").where(F.col("score") >= LEAST_SCORE)
 
