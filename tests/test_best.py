@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from supportlake.operators import lexical
+from supportlake.operators import lexical, vectors
 from supportlake.operators.best import Best
 from supportlake.operators.lexical import LexicalIndex
 
@@ -67,3 +67,20 @@ def test_best_keeps_ties_with_low_ids():
     for q in range(8):
         order = np.lexsort((ids, -scores[:, q]))[:5]
         assert [i for n, i in zip(found["question"], found["id"]) if n == q] == ids[order].tolist()
+
+
+def test_cosine_search_over_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE_POINTS", 7)
+    monkeypatch.setattr(vectors, "TILE_QUESTIONS", 3)
+    rng = np.random.default_rng(5)
+    points, asked = rng.integers(-2, 3, (200, 4)).astype(float), rng.integers(-2, 3, (10, 4)).astype(float)
+    points[::9], asked[0] = 0.0, 0.0
+
+    def table(rows, key):
+        return spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], f"{key} long, vector array<float>")
+
+    found = vectors.cosine_top_k(table(asked, "query_id"), table(points, "point_id"), 6).orderBy("query_id", "rank").collect()
+    norms = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(points, axis=1))
+    cosines = np.round(np.divide(asked @ points.T, norms, out=np.zeros(norms.shape), where=norms > 0), 12)
+    wanted = [(q, int(p)) for q in range(10) for p in np.lexsort((np.arange(200), -cosines[q]))[:6]]
+    assert [(r["query_id"], r["point_id"]) for r in found] == wanted
