@@ -84,3 +84,14 @@ def test_cosine_search_over_many_tiles(spark, monkeypatch):
     cosines = np.round(np.divide(asked @ points.T, norms, out=np.zeros(norms.shape), where=norms > 0), 12)
     wanted = [(q, int(p)) for q in range(10) for p in np.lexsort((np.arange(200), -cosines[q]))[:6]]
     assert [(r["query_id"], r["point_id"]) for r in found] == wanted
+
+
+def test_each_question_reads_enough_lists():
+    rng = np.random.default_rng(7)
+    asked, centres, sizes = rng.normal(size=(50, 8)), vectors._unit(rng.normal(size=(30, 8))), rng.integers(1, 90, 30)
+    least = vectors._least_nearness(asked, centres, sizes, 200)
+    near = vectors._unit(asked) @ centres.T
+    for nearness, limit in zip(near, least):
+        read = nearness >= limit
+        assert sizes[read].sum() >= 200
+        assert sizes[nearness > nearness[read].min()].sum() < 200
