@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Found documents wait in at most this many pieces, since small arrays take far more memory than what they hold.
+MOST_WAITING = 50_000
+
+
 class Best:
     """The k best documents so far of each question, by rounded score, then lower id.
 
@@ -39,9 +43,11 @@ class Best:
         score, number = scores.ravel()[found], ids[row]
         rounded, last = np.round(score, self.decimals), np.round(self.scores[question, -1], self.decimals)
         better = (rounded > last) | ((rounded == last) & (number < self.ids[question, -1]))
+        if not better.any():
+            return
         self._waiting.append((question[better], score[better], number[better]))
         self._count += int(np.count_nonzero(better))
-        if self._count >= self.scores.size:
+        if self._count >= self.scores.size or len(self._waiting) >= MOST_WAITING:
             self._merge()
 
     def _merge(self) -> None:

@@ -95,3 +95,20 @@ def test_each_question_reads_enough_lists():
         read = nearness >= limit
         assert sizes[read].sum() >= 200
         assert sizes[nearness > nearness[read].min()].sum() < 200
+
+
+def test_documents_that_are_not_better_take_no_memory():
+    best = Best(3, 2, 9)
+    best.offer(slice(0, 3), np.ones((2, 3)), np.array([1, 2]))
+    for document in range(3, 100):
+        best.offer(slice(0, 3), np.ones((1, 3)), np.array([document]))
+    assert not best._waiting
+
+
+def test_few_pieces_wait_when_there_are_many_questions(monkeypatch):
+    monkeypatch.setattr("supportlake.operators.best.MOST_WAITING", 5)
+    best = Best(100, 2, 9)
+    for question in range(20):
+        best.offer(slice(question, question + 1), np.ones((1, 1)), np.array([question]))
+        assert len(best._waiting) < 5
+    assert best.batch(np.arange(100), ["query_id", "point_id", "score"]).column(1).to_pylist() == list(range(20))
