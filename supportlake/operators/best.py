@@ -45,12 +45,19 @@ class Best:
         better = (rounded > last) | ((rounded == last) & (number < self.ids[question, -1]))
         if not better.any():
             return
-        self._waiting.append((question[better], score[better], number[better]))
-        self._count += int(np.count_nonzero(better))
+        self.add(question[better], score[better], number[better])
+
+    def add(self, question: np.ndarray, score: np.ndarray, number: np.ndarray) -> None:
+        """Take in single scores: the question, the score and the document's id of each."""
+        self._waiting.append((question, score, number))
+        self._count += len(score)
         if self._count >= self.scores.size or len(self._waiting) >= MOST_WAITING:
-            self._merge()
+            self.settle()
 
-    def _merge(self) -> None:
+    def settle(self) -> None:
+        """Merge what waits, so that ``floor`` takes it into account."""
+        if not self._waiting:
+            return
         question, score, number = (np.concatenate(part) for part in zip(*self._waiting))
         self._waiting, self._count = [], 0
         touched = np.unique(question)
@@ -66,8 +73,7 @@ class Best:
 
     def batch(self, q_ids: np.ndarray, names: list[str]) -> pa.RecordBatch:
         """(question, document, score) of all that were found."""
-        if self._waiting:
-            self._merge()
+        self.settle()
         found = self.scores > -np.inf
         columns = [np.broadcast_to(q_ids[:, None], found.shape)[found], self.ids[found], self.scores[found]]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
