@@ -41,12 +41,16 @@ class Best:
         row, column = np.divmod(found, width)
         question = column + questions.start if isinstance(questions, slice) else questions[column]
         score, number = scores.ravel()[found], ids[row]
-        rounded, last = np.round(score, self.decimals), np.round(self.scores[question, -1], self.decimals)
-        better = (rounded > last) | ((rounded == last) & (number < self.ids[question, -1]))
+        better = self.is_better(question, score, number)
         if not better.any():
             return
         self.add(question[better], score[better], number[better])
 
+    def is_better(self, question: np.ndarray, score: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Whether documents come before the question's k-th best of those merged so far."""
+        rounded, last = np.round(score, self.decimals), np.round(self.scores[question, -1], self.decimals)
+        return (rounded > last) | ((rounded == last) & (number < self.ids[question, -1]))
+
     def add(self, question: np.ndarray, score: np.ndarray, number: np.ndarray) -> None:
         """Take in single scores: the question, the score and the document's id of each."""
         self._waiting.append((question, score, number))

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from supportlake.operators.best import Best
+
 # Documents and terms of them that are searched at a time; this bounds the memory.
 BLOCK_DOCUMENTS = 131_072
 BLOCK_TERMS = 2_000_000
@@ -22,6 +24,33 @@ COMMON_VALUES = 8_000_000
 MANY_TERMS = 50
 # Sums of the same numbers may differ in their last digits.
 SLACK = 1e-8
+# Questions and documents that are scored by one matrix product.
+TILE_QUESTIONS = 64
+TILE_DOCUMENTS = 2048
+
+
+class Weights:
+    """A sparse table of weights: for each row the codes of its terms and their weights, row after row."""
+
+    def __init__(self, lengths: np.ndarray, codes: np.ndarray, weights: np.ndarray):
+        self.lengths, self.codes, self.weights = lengths, codes, weights
+        self.starts = np.cumsum(lengths) - lengths
+
+    def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all entries of some rows, and which of these rows each belongs to."""
+        lengths = self.lengths[rows]
+        before = np.cumsum(lengths) - lengths
+        row = np.repeat(np.arange(len(rows)), lengths)
+        return np.arange(len(row)) + (self.starts[rows] - before)[row], row
+
+    def dense(self, rows: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
+        """Some rows as a matrix; ``columns`` gives the column of each term, or -1."""
+        places, row = self.entries(rows)
+        column = columns[self.codes[places]]
+        known = column >= 0
+        matrix = np.zeros((len(rows), width))
+        matrix[row[known], column[known]] = self.weights[places[known]]
+        return matrix
 
 
 class Passages:
@@ -29,6 +58,7 @@ class Passages:
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray, weights: np.ndarray, terms: int):
         self.ids, self.by_id = ids, np.argsort(ids)
+        self.rows = Weights(lengths, codes, weights)
         document = np.repeat(np.arange(len(ids)), lengths)
         most = np.zeros(len(ids))
         np.maximum.at(most, document, weights)
@@ -46,6 +76,89 @@ class Passages:
             self.common[term][self.documents[where]] = self.weights[where]
         self._sums = np.zeros(len(ids))
 
+    def search(self, questions: Weights, best: Best, every: bool) -> None:
+        """Offer ``best`` all documents that can be among the k best of a question; ``every`` as in the method ``best``."""
+        long = questions.lengths > MANY_TERMS
+        for question in np.flatnonzero(long).tolist():
+            where = slice(questions.starts[question], questions.starts[question] + questions.lengths[question])
+            ids, scores = self.best(questions.codes[where], questions.weights[where], best.k, best.floor[question], every)
+            best.add(np.full(len(ids), question), scores, ids)
+        held = np.diff(self.starts)
+        place = np.empty(len(held), np.int64)  # of each term, from the rarest on
+        place[np.argsort(held, kind="stable")] = np.arange(len(held))
+        asked = np.repeat(np.arange(len(long)), questions.lengths)
+        order = np.lexsort((-place[questions.codes], asked))
+        order = order[~long[asked[order]]]
+        asked, codes = asked[order], questions.codes[order]
+        # the question's weights of each term and all commoner ones
+        sums = np.cumsum(np.maximum(questions.weights[order], 0.0))
+        first = np.searchsorted(asked, asked)
+        further = sums - np.where(first > 0, sums[first - 1], 0.0)
+        order = np.argsort(place[codes], kind="stable")
+        asked, codes, further = asked[order], codes[order], further[order]
+        starts = np.flatnonzero(np.diff(codes, prepend=-1))
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(codes)]):
+            self._share(int(codes[a]), asked[a:b], further[a:b], questions, place, best)
+        best.settle()
+        if every:
+            for question in np.flatnonzero((best.floor <= SLACK) & ~long).tolist():
+                where = slice(questions.starts[question], questions.starts[question] + questions.lengths[question])
+                ids = self._without(questions.codes[where], best.k)
+                best.add(np.full(len(ids), question), np.zeros(len(ids)), ids)
+
+    def _share(self, term: int, asked: np.ndarray, further: np.ndarray, questions: Weights, place: np.ndarray,
+               best: Best) -> None:
+        """Score the documents with a term for the questions that have it, but for those with a rarer term of theirs."""
+        where = slice(self.starts[term], self.starts[term + 1])
+        documents, limits = self.documents[where], self.limits[where]
+
+        def reach(asked: np.ndarray, further: np.ndarray) -> np.ndarray:
+            """How many of the documents can be good enough for each question."""
+            floor = best.floor[asked] - SLACK
+            least = np.divide(floor, further, out=np.full(len(floor), np.inf), where=(floor > 0) & (further > 0))
+            return np.where(floor > 0, np.searchsorted(limits, -least, "right"), len(documents))
+
+        near = reach(asked, further)
+        order = np.argsort(-near)[:np.count_nonzero(near)]
+        present = Weights(questions.lengths, questions.codes, np.ones(len(questions.codes)))  # a weight may be 0
+        for q in range(0, len(order), TILE_QUESTIONS):
+            tile = order[q:q + TILE_QUESTIONS]
+            columns = np.full(len(place), -1)
+            terms = np.unique(questions.codes[questions.entries(asked[tile])[0]])
+            columns[terms] = np.arange(len(terms))
+            weights = questions.dense(asked[tile], columns, len(terms))
+            rarer = place[terms] < place[term]
+            has_rarer = present.dense(asked[tile], columns, len(terms))[:, rarer] > 0
+            at, end = 0, near[tile[0]]
+            while at < end:
+                rows = documents[at:min(at + TILE_DOCUMENTS, end)]
+                found = self.rows.dense(rows, columns, len(terms))
+                scores = found @ weights.T
+                least = best.floor[asked[tile]]
+                if len(rows) > best.k:
+                    least = np.maximum(least, np.partition(scores, -best.k, axis=0)[-best.k] - SLACK)
+                row, column = np.nonzero(scores >= least)
+                question, score, number = asked[tile][column], scores[row, column], self.ids[rows[row]]
+                better = np.flatnonzero(best.is_better(question, score, number))
+                known = (found[:, rarer] != 0)[row[better]] & has_rarer[column[better]]
+                better = better[~known.any(axis=1)]
+                if len(better):
+                    best.add(question[better], score[better], number[better])
+                    best.settle()
+                at += TILE_DOCUMENTS
+                end = reach(asked[tile], further[tile]).max() if at < end else end
+
+    def _without(self, codes: np.ndarray, k: int) -> np.ndarray:
+        """The k lowest ids of documents that have none of some terms."""
+        count = 4 * k
+        while True:
+            rows = self.by_id[:count]
+            places, row = self.rows.entries(rows)
+            others = np.bincount(row[np.isin(self.rows.codes[places], codes)], minlength=len(rows)) == 0
+            if others.sum() >= k or count >= len(self.ids):
+                return self.ids[rows[others][:k]]
+            count *= 4
+
     def best(self, codes: np.ndarray, weights: np.ndarray, k: int, floor: float,
              every: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of documents, with all that can be among a question's k best and score ``floor`` or more.
