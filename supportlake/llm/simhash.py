op5_simhash_variants: index fingerprints once, and by more bits

Symptom: The shuffle of the near-duplicate search grew faster than the documents, and most of its JVM time went into the index of fingerprints.
Evidence: Each fingerprint had 64 index rows, which were shuffled three times: 769 of 796 MB on 0.51 GB of documents. Only 20 or 21 bits had to agree, so chance meetings grew quickly.
Fix: A deletion variant now also holds the segment before it and leaves out two bits at a time, which makes 34 rows and 23 to 25 known bits. The index is shuffled once. Only variants that more than four fingerprints share are compared again, by group. Groups stay the same.
Effect: at 0.6 GB of input CPU 760 -> 472 s, shuffle 1.25 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.64 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 336 -> 68 MB; at 6 GB of input CPU 5462 -> 2561 s, shuffle 12.70 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 6.37 GB, longest task 76 -> 48 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 0.6 GB of input CPU 665 -> 589 s, shuffle 0.99 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 235 -> 140 MB.

@@ -1,9 +1,10 @@
 """Near duplicates by SimHash, found through deletion variants of fingerprint segments.
 
-A text's 64-bit fingerprint holds, bit by bit, the majority of the hashes of its word shingles. Two fingerprints that
-differ in at most ``MOST_BITS`` bits differ in at most one bit of some segment when they are cut into few enough
-segments. So each segment is indexed once for every one of its bits, with that bit taken out, and two fingerprints
-meet in an equality join on such a variant, where their distance is verified.
+A text's 64-bit fingerprint holds, bit by bit, the majority of the hashes of its word shingles. Cut into a ring of
+``MOST_BITS + 1`` segments, two fingerprints that differ in at most ``MOST_BITS`` bits have an equal segment whose next
+one differs in at most one bit. Else two differing bits or more would follow each equal segment, and with one in each of
+the others that is too many. So each segment is indexed in variants with two neighbouring bits taken out, together with
+the whole segment before it. Two fingerprints meet at such a variant, where their distance is verified.
 """
 
 from __future__ import annotations
@@ -23,13 +24,21 @@ SHINGLE_WORDS = 4
 MOST_BITS = 4
 SEED = 42
 BLOCK = 1 << 16
+FOLLOWING = 3  # fingerprints that each one is compared with at a variant, before groups are
 
 
-def _segments(most_bits: int) -> list[tuple[int, int]]:
-    """(lowest bit, width) of the fewest segments of which one differs by at most one bit."""
-    count = most_bits // 2 + 1
+def _variants(most_bits: int) -> list[int]:
+    """The bits that each deletion variant keeps, as signed 64-bit numbers."""
+    count = most_bits + 1
     edges = [64 * i // count for i in range(count + 1)]
-    return [(low, high - low) for low, high in zip(edges, edges[1:], strict=False)]
+    segments = [range(*edge) for edge in zip(edges, edges[1:], strict=False)]
+    kept = [
+        {*before, *segment} - {*segment[at : at + 2]} if count > 1 else {*segment}
+        for before, segment in zip(segments[-1:] + segments, segments, strict=False)
+        for at in range(0, max(1, len(segment)), 2)
+    ]
+    masks = dict.fromkeys(sum(1 << bit for bit in bits) for bits in kept)
+    return [mask - (mask >> 63 << 64) for mask in masks]
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -59,73 +68,71 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
     return F.pandas_udf(fingerprints, "long")(text)
 
 
-def _index(rows: DataFrame, most_bits: int) -> DataFrame:
-    """The rows once for each deletion variant of their ``fingerprint``, dealt out by variant."""
-    variants = [
-        F.struct(F.lit(low * 64 + bit).alias("variant"), F.expr(_without(low, width, bit)).alias("rest"))
-        for low, width in _segments(most_bits)
-        for bit in range(width)
-    ]
-    indexed = rows.select("*", F.explode(F.array(*variants)).alias("_v")).select(*rows.columns, "_v.variant", "_v.rest")
-    return indexed.repartition("variant", "rest")
-
-
-def _without(low: int, width: int, bit: int) -> str:
-    """SQL for a segment of the fingerprint with one bit cleared."""
-    return f"shiftrightunsigned(fingerprint, {low}) & {((1 << width) - 1) & ~(1 << bit)}L"
-
-
-def _differing(a: str, b: str) -> Column:
-    return F.col(a).bitwiseXOR(F.col(b))
+def _meetings(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """Where fingerprints meet: each ``fingerprint`` at each variant that it shares, if it has near ones there.
 
-
-def _neighbour_links(distinct: DataFrame, most_bits: int) -> DataFrame:
-    """Links between fingerprints that follow each other within a variant: few, yet they join most of a dense group."""
-    order = Window.partitionBy("variant", "rest").orderBy("fingerprint")
-    following = _index(distinct, most_bits).select(F.col("fingerprint").alias("a"), F.lead("fingerprint").over(order).alias("b"))
-    return following.where(F.bit_count(_differing("a", "b")) <= most_bits).distinct()
+    ``near`` has those among the next ``FOLLOWING`` of the variant that differ in at most ``most_bits`` bits. These are all
+    pairs, unless more fingerprints share the variant; then it is ``crowded``, and all of its fingerprints are kept.
+    """
+    kept = F.explode(F.array(*map(F.lit, _variants(most_bits)))).alias("kept")
+    rest = F.col("fingerprint").bitwiseAND(F.col("kept"))
+    indexed = distinct.select("fingerprint", kept).repartition(rest, "kept").withColumn("rest", rest)
+    order = Window.partitionBy("rest", "kept").orderBy("fingerprint")
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = indexed.withColumn("sharing", F.count(F.lit(1)).over(every)).where("sharing > 1")
+    following = F.array(*(F.lead("fingerprint", n).over(order) for n in range(1, FOLLOWING + 1)))
+    near = F.filter("following", lambda other: F.bit_count(other.bitwiseXOR(F.col("fingerprint"))) <= most_bits)
+    return (
+        shared.withColumn("following", following)
+        .select("kept", "rest", "fingerprint", near.alias("near"), (F.col("sharing") > FOLLOWING + 1).alias("crowded"))
+        .where("crowded OR size(near) > 0")
+    )
 
 
-def _links_between_groups(grouped: DataFrame, most_bits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups that hold linked fingerprints.
+def _links_between_groups(crowded: DataFrame, most_bits: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that hold linked fingerprints, from the crowded variants.
 
     Where fingerprints of several groups share a variant, those outside its largest group are compared with all. A
     dense group is never compared with itself, so it costs no more than its size. Each pair of fingerprints counts at
     the first variant that it shares.
     """
-    indexed = _index(grouped, most_bits)
-    shared = Window.partitionBy("variant", "rest")
-    sized = indexed.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("variant", "rest", "group")))
+    shared = Window.partitionBy("kept", "rest")
+    sized = crowded.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("kept", "rest", "group")))
     outside = (
         sized.withColumn("largest", F.max(F.struct("size", "group")).over(shared)["group"])
         .where("group <> largest")
-        .select("variant", "rest", "largest", F.col("fingerprint").alias("a"), F.col("group").alias("group_a"))
+        .select("kept", "rest", "largest", F.col("fingerprint").alias("a"), F.col("group").alias("group_a"))
     )
-    others = indexed.select("variant", "rest", F.col("fingerprint").alias("b"), F.col("group").alias("group_b"))
-    first_shared, earlier_differ = F.lit(False), F.lit(True)
-    for low, width in _segments(most_bits):
-        within = F.bit_count(F.shiftrightunsigned(_differing("a", "b"), low).bitwiseAND(F.lit((1 << width) - 1)))
-        here = F.col("variant").between(low * 64, low * 64 + width - 1)
-        first_shared |= earlier_differ & here & ((within == 1) | (F.col("variant") == low * 64))
-        earlier_differ &= within > 1
-    linked = (F.col("group_a") != F.col("group_b")) & (F.bit_count(_differing("a", "b")) <= most_bits) & first_shared
+    others = crowded.select("kept", "rest", F.col("fingerprint").alias("b"), F.col("group").alias("group_b"))
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+    variants = F.array(*map(F.lit, _variants(most_bits)))
+    first_shared = F.filter(variants, lambda kept: differing.bitwiseAND(kept) == 0)[0] == F.col("kept")
+    linked = (F.col("group_a") != F.col("group_b")) & (F.bit_count(differing) <= most_bits) & first_shared
     once_each = (F.col("group_b") == F.col("largest")) | (F.col("a") < F.col("b"))
     return (
-        outside.join(others, ["variant", "rest"]).where(linked & once_each)
+        outside.join(others, ["kept", "rest"]).where(linked & once_each)
         .select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
         .distinct()
     )
 
 
+def _with_group(fingerprints: DataFrame, near: DataFrame) -> DataFrame:
+    """Add each fingerprint's ``group`` from ``near``; one without links is a group of its own."""
+    found = fingerprints.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return found.withColumn("group", F.coalesce("group", "fingerprint"))
+
+
 def group_fingerprints(rows: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Each distinct ``fingerprint`` with its ``group``: the same for all that links of ``most_bits`` bits connect."""
     distinct = saved(rows.select("fingerprint").distinct(), "fingerprints")
-    near = connected_components(saved(_neighbour_links(distinct, most_bits), "fingerprint-links"))
-    grouped = distinct.join(near.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = saved(grouped.select("fingerprint", F.coalesce("group", "fingerprint").alias("group")), "fingerprint-groups")
-    merged = connected_components(saved(_links_between_groups(grouped, most_bits), "group-links"))
+    meetings = saved(_meetings(distinct, most_bits), "fingerprint-meetings")
+    links = meetings.select(F.col("fingerprint").alias("a"), F.explode("near").alias("b")).distinct()
+    near = connected_components(saved(links, "fingerprint-links"))
+    crowded = saved(_with_group(meetings.where("crowded").select("kept", "rest", "fingerprint"), near), "crowded-variants")
+    merged = connected_components(saved(_links_between_groups(crowded, most_bits), "group-links"))
     merged = merged.select(F.col("node").alias("group"), F.col("group").alias("merged"))
-    return grouped.join(merged, "group", "left").select("fingerprint", F.coalesce("merged", "group").alias("group"))
+    grouped = _with_group(distinct, near).join(merged, "group", "left")
+    return grouped.select("fingerprint", F.coalesce("merged", "group").alias("group"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
